@@ -151,13 +151,14 @@ def exact_percentile_values(df: DataFrame, value: str, probs: Sequence[float],
         return [None] * len(probs)
     at = dict(zip(fracs, row["b"]))
     at[0.0], at[1.0] = row["mn"], row["mx"]
+    whole = _band(v, row["mn"], row["mx"], band_limit) if n <= band_limit else None
     out = []
     for q in probs:
-        a = at[min(1.0, max(0.0, q - eps))]
-        b = at[min(1.0, max(0.0, q + eps))]
         pos = q * (n - 1)
         r_lo, r_hi = math.floor(pos), math.ceil(pos)
-        band = _band(v, a, b, band_limit)
+        band = whole
+        if band is None:
+            band = _band(v, at[min(1.0, max(0.0, q - eps))], at[min(1.0, max(0.0, q + eps))], band_limit)
         got = {}
         if band is not None:
             under, values = band
@@ -201,9 +202,11 @@ def _value_at_rank(v: DataFrame, rank: int, n: int, accuracy: int, band_limit: i
     if m is None:
         m = scope.count()
     local = rank - below
-    eps = 2.0 / accuracy
+    eps = max(2.0 / accuracy, 2.0 / max(m, 1))
     q_lo = max(0.0, local / max(m - 1, 1) - eps)
     q_hi = min(1.0, local / max(m - 1, 1) + eps)
+    if m <= band_limit:
+        q_lo, q_hi = 0.0, 1.0
     row = scope.agg(F.percentile_approx("_v", [q_lo, q_hi], accuracy).alias("b")).first()
     a, b = row["b"][0], row["b"][1]
     if q_lo == 0.0:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +88,9 @@ class Pipeline:
     # assets and features ------------------------------------------------
     @cached_property
     def master(self) -> DataFrame:
-        return A.asset_master(self.clean_full, self.register, self.end, self.rare_type_min)
+        # Read by nearly every later stage, so kept (memory, spilling to disk).
+        return A.asset_master(self.clean_full, self.register, self.end, self.rare_type_min) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def survival_base(self) -> DataFrame:
@@ -95,7 +98,7 @@ class Pipeline:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return FE.fault_activity(self.clean_full, self.end)
+        return FE.fault_activity(self.clean_full, self.end).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -107,7 +110,8 @@ class Pipeline:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return A.extract_ratings(self.master, self.clean_full, self.register)
+        return A.extract_ratings(self.master, self.clean_full, self.register) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def trend(self) -> DataFrame:

@@ -68,3 +68,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, eager: bool = True):
+    """Cut the lineage of a frame that an iterative fit will scan many times.
+
+    With a checkpoint folder configured the frame is written there
+    (``checkpoint``), which survives lost executors; otherwise it is
+    persisted in memory with spill to disk.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=eager)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if eager:
+        out.count()
+    return out
