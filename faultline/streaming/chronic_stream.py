@@ -1,0 +1,81 @@
+"""Structured Streaming maintenance of chronic levels and monthly fault totals.
+
+Fault extracts land as Parquet files in a folder. A file stream picks them
+up (``maxFilesPerTrigger`` extracts per micro-batch) and ``foreachBatch``
+appends each micro-batch to a raw landing table under its batch id,
+overwriting that batch's folder, so a micro-batch replayed after a restart
+replaces its own rows instead of adding them twice. The stream checkpoint
+records which files were consumed.
+
+The chronic level and the cleaning rules depend on whole-table statistics
+(the duration unit, the outlier limit, the latest fault start), so after
+each micro-batch the derived tables are recomputed from the landing table
+with the batch operators and overwritten. Late rows of any age therefore
+count, and the result always equals the batch result on the rows seen.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faultline.functions.dates import month_start
+from faultline.functions.literals import midnight_of, ts_lit
+from faultline.operators import cleaning as C
+from faultline.operators.features import CHRONIC_WINDOW_DAYS, chronic_level_5
+from faultline.sources.tables import FAULT_LOG_SCHEMA
+
+
+def chronic_levels(clean: DataFrame) -> DataFrame:
+    """Chronic level per asset with clean faults, relative to the latest clean start."""
+    end = clean.agg(F.max("started_at")).first()[0]
+    if end is None:
+        return clean.sparkSession.createDataFrame(
+            [], "asset_id string, faults_last_365d bigint, chronic_level string, last_fault_at timestamp_ntz")
+    since = ts_lit(midnight_of(end) - dt.timedelta(days=CHRONIC_WINDOW_DAYS))
+    g = clean.groupBy("asset_id").agg(F.count_if(F.col("started_at") >= since).alias("faults_last_365d"),
+                                      F.max("started_at").alias("last_fault_at"))
+    return g.select("asset_id", "faults_last_365d", chronic_level_5(F.col("faults_last_365d")).alias("chronic_level"),
+                    "last_fault_at")
+
+
+def monthly_fault_counts(clean: DataFrame) -> DataFrame:
+    return clean.groupBy(month_start("started_at").alias("month"), "asset_type").agg(
+        F.count(F.lit(1)).alias("faults"), F.sum("outage_minutes").alias("outage_minutes"),
+        F.countDistinct("asset_id").alias("assets"))
+
+
+VIEWS = {"chronic_levels": chronic_levels, "monthly_fault_counts": monthly_fault_counts}
+
+
+def run_fault_stream(spark: SparkSession, landing_dir: str, state_dir: str,
+                     views: dict = VIEWS, max_files_per_trigger: int = 24) -> dict:
+    """Consume every extract file now in ``landing_dir`` and refresh the views.
+
+    Returns ``{view name: DataFrame}`` read back from the refreshed tables.
+    Safe to stop and rerun: consumed files are in the stream checkpoint and
+    each micro-batch rewrites only its own landing folder.
+    """
+    raw_dir = os.path.join(state_dir, "raw")
+    out_dirs = {name: os.path.join(state_dir, name) for name in views}
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(raw_dir, f"batch_id={batch_id}"))
+        raw = spark.read.schema(FAULT_LOG_SCHEMA).parquet(raw_dir)
+        cleaning = C.clean_fault_log(raw.select(*FAULT_LOG_SCHEMA.fieldNames()), persist=True)
+        for name, fn in views.items():
+            fn(cleaning.clean).write.mode("overwrite").parquet(out_dirs[name])
+        cleaning.parsed.unpersist()
+
+    stream = (spark.readStream.schema(FAULT_LOG_SCHEMA)
+              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("recursiveFileLookup", "true").parquet(landing_dir))
+    query = (stream.writeStream.foreachBatch(refresh)
+             .option("checkpointLocation", os.path.join(state_dir, "_checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return {name: spark.read.parquet(path) for name, path in out_dirs.items()}
+
