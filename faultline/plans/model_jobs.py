@@ -314,3 +314,24 @@ def _weibull_h(fit: SV.WeibullFit, cols, t_days: float):
     mu = F.lit(fit.intercept) + SV._linear(cols, fit.coef)
     return F.pow(F.lit(float(t_days)) / F.exp(mu), F.lit(fit.shape))
 
+
+
+def survival_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random survival forest PoF at 12, 36 and 60 months for every survival-base asset."""
+    from faultline.operators.forest import forest_survival
+    p = Pipeline(spark, source_dir)
+    table = _model_table(p)
+    feats = [c for c in table.columns if c not in ("asset_id", "asset_type", "event", "duration_days")]
+    forest = forest_survival(table, feats, EV.HORIZONS_MONTHS)
+    out = materialize_frame(forest.select("asset_id", "horizon_months", "survival",
+                                          (1 - F.col("survival")).alias("pof")))
+    scored = out.where(F.col("horizon_months") == 12).join(table.select("asset_id", "duration_days", "event"),
+                                                           "asset_id")
+    c = EV.concordance(scored, "pof", "duration_days", "event").first()
+    log.info("forest training concordance %s", c["c_index"] if c else None)
+    return out
+
+
+def materialize_frame(df: DataFrame) -> DataFrame:
+    from faultline.session import materialize
+    return materialize(df)
