@@ -105,3 +105,11 @@ def yearly_fault_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = Pipeline(spark, source_dir).clean_full
     return (clean.groupBy(F.year("started_at").alias("year"))
             .agg(F.count(F.lit(1)).alias("faults"), F.countDistinct("asset_id").alias("assets")))
+
+
+def voltage_to_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strict kV conversion of each distinct voltage text, with its row count."""
+    from faultline.functions.numbers import strict_voltage_kv
+    raw = Pipeline(spark, source_dir).raw_faults
+    counts = raw.groupBy("component_voltage").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select("component_voltage", strict_voltage_kv("component_voltage").alias("voltage_kv"), "rows")

@@ -298,3 +298,10 @@ fill AS (SELECT quantile_cont(mtbf, 0.5) AS f FROM base)
 SELECT asset_id, age_days, past_faults, coalesce(mtbf, fill.f) AS mtbf_days,
   coalesce({_days('last_past', 't')}, age_days) AS recency_days, label
 FROM base, fill"""
+
+VOLTAGE_TO_NUMBER_SQL = f"""
+SELECT component_voltage,
+  CASE WHEN regexp_full_match({_ws("replace(component_voltage, 'kV', '')")}, {_NUMBER})
+       THEN try_cast({_ws("replace(component_voltage, 'kV', '')")} AS DOUBLE) END AS voltage_kv,
+  count(*) AS rows
+FROM fault_log GROUP BY component_voltage"""

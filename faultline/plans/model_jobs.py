@@ -335,3 +335,25 @@ def survival_forest(spark: SparkSession, source_dir: str) -> DataFrame:
 def materialize_frame(df: DataFrame) -> DataFrame:
     from faultline.session import materialize
     return materialize(df)
+
+
+SHAP_SAMPLE = 1000
+
+
+def shap_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean |tree-SHAP| per feature of the 12-month booster on a seeded sample of 1000 assets."""
+    from pyspark.sql import Window
+
+    from faultline.operators.shap import booster_trees, shap_values
+    p = Pipeline(spark, source_dir)
+    table = _model_table(p)
+    split = EV.stratified_split(EV.horizon_labels(p.survival_base)).where(F.col("horizon_months") == 12)
+    train = split.where(F.col("part") == "train").join(table, "asset_id")
+    (model,) = M.fit_boosters(train, CLASSIFIER_FEATURES, "label", M.BOOSTER_SETTINGS[:1])
+    trees, weights = booster_trees(spark, model)
+    # A seeded sample: the first 1000 assets in a hash order of (seed, asset id).
+    sample = table.orderBy(F.xxhash64(F.lit(M.SEED), F.col("asset_id")), "asset_id").limit(SHAP_SAMPLE)
+    sv = shap_values(sample, CLASSIFIER_FEATURES, trees, weights)
+    imp = sv.groupBy("feature").agg(F.avg(F.abs("shap")).alias("importance"))
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
+    return imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))

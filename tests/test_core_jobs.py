@@ -9,7 +9,7 @@ JOBS = ["clean_fault_log", "fault_rejects", "duration_outlier_rejects", "clean_a
         "observation_window", "build_asset_master", "survival_base", "extreme_lifetimes",
         "build_feature_table", "chronic_equipment_report", "chronic_list", "extract_ratings",
         "days_since_maintenance", "cause_history", "mtbf", "point_in_time_snapshot",
-        "yearly_fault_trend"]
+        "yearly_fault_trend", "voltage_to_number"]
 
 
 @pytest.mark.parametrize("job", JOBS)
