@@ -2,11 +2,11 @@
 
 A window ``partitionBy(g).orderBy(v)`` runs each group in a single task, so
 one hot group (an asset type, a model source, the whole table) would be
-processed serially. :func:`running_totals` instead range-partitions on
+processed serially. :func:`running_totals` instead cuts the rows into ranges of
 ``(g, v)`` so a large group is split across tasks, computes running sums
-inside each task, and adds per-partition offsets. The offset table has at
-most one row per partition, so broadcasting it is bounded by the partition
-count, not by the data.
+inside each range, and adds per-range offsets. The offset table has at
+most one row per range, so broadcasting it is bounded by the number of
+ranges, not by the data.
 
 :func:`exact_percentiles` builds on it: values are first reduced to
 ``(group, value, count)`` with a map-side combine, and the interpolated
@@ -15,7 +15,6 @@ order statistics are read off the running counts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,46 +35,63 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def running_totals(df: DataFrame, order_by: Sequence[Column | str], sums: Sequence[str],
+def _range_number(df: DataFrame, keys: Sequence[str], n: int) -> Column:
+    """The range, from 0 to at most ``n - 1``, that a row falls into by ``keys``.
+
+    The cut points are read once, from the rows with the smallest hashes, and
+    become literals of the expression. However often Spark evaluates it, a row
+    keeps its range.
+    """
+    drawn = df.select(*keys).orderBy(F.xxhash64(*keys)).limit(20 * n).orderBy(*keys).collect()
+    key = F.struct(*keys)
+    cuts = [drawn[i * len(drawn) // n] for i in range(1, n)] if len(drawn) >= n else drawn[1:]
+    types = [df.schema[k].dataType for k in keys]
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        cut = F.struct(*[F.lit(v).cast(t).alias(k) for v, t, k in zip(cuts[mid], types, keys)])
+        return F.when(key < cut, search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(cuts))
+
+
+def running_totals(df: DataFrame, order_by: Sequence[str], sums: Sequence[str],
                    partition_by: Sequence[str] = (), prefix: str = "cum_",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``partition_by``
     group that sort at or before this row by ``order_by``.
 
     ``order_by`` must be unique within a group (aggregate ties first, or add
     a tie-break column); the result is then independent of partitioning.
     """
-    part_cols = list(partition_by)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    part_cols, order_cols = list(partition_by), list(order_by)
     n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in part_cols], *order_cols)
-                .withColumn("_pid", F.spark_partition_id()))
-    local_w = (Window.partitionBy("_pid", *part_cols).orderBy(*order_cols)
+    ranged = df.withColumn("_pid", _range_number(df, [*part_cols, *order_cols], n))
+    turn = F.desc if descending else F.asc
+    local_w = (Window.partitionBy("_pid", *part_cols).orderBy(*[turn(c) for c in order_cols])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_loc_{c}") for c in sums])
 
     totals = ranged.groupBy("_pid", *part_cols).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
-    before_w = (Window.partitionBy(*part_cols).orderBy("_pid")
+    before_w = (Window.partitionBy(*part_cols).orderBy(turn("_pid"))
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("_pid", *part_cols,
+    offsets = totals.select(*[F.col(c).alias(f"_o_{c}") for c in ["_pid", *part_cols]],
                             *[F.sum(f"_tot_{c}").over(before_w).alias(f"_off_{c}") for c in sums])
-    # Only the first group of a partition can continue from earlier partitions,
-    # so at most one row per partition survives: a bounded broadcast.
-    offsets = offsets.where(F.col(f"_off_{sums[0]}").isNotNull())
-    offsets = F.broadcast(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_pid", *part_cols]],
-                                         *[f"_off_{c}" for c in sums]))
+    # A group continues from another range at most once per range border:
+    # no more rows than ranges survive, a bounded broadcast.
+    offsets = F.broadcast(offsets.where(F.col(f"_off_{sums[0]}").isNotNull()))
     cond = local["_pid"] == offsets["_o__pid"]
     for c in part_cols:
         cond = cond & local[c].eqNullSafe(offsets[f"_o_{c}"])
-    joined = local.join(offsets, cond, "left")
-    out = joined.select(
+    return local.join(offsets, cond, "left").select(
         *[local[c] for c in df.columns],
         *[(F.col(f"_loc_{c}") + F.coalesce(F.col(f"_off_{c}"), F.lit(0))).alias(f"{prefix}{c}")
           for c in sums])
-    return out
 
 
-def row_positions(df: DataFrame, order_by: Sequence[Column | str], partition_by: Sequence[str] = (),
+def row_positions(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                   name: str = "position", num_partitions: int | None = None) -> DataFrame:
     """0-based position of each row within its group, in a total order."""
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
@@ -130,104 +146,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     return grouped.select(*cols)
 
 
-def exact_percentile_values(df: DataFrame, value: str, probs: Sequence[float],
-                            accuracy: int = 100_000, band_limit: int = 500_000) -> list:
-    """Global exact, linearly interpolated percentiles as Python floats.
-
-    The first pass counts the values and brackets each probability with
-    ``percentile_approx`` (rank error at most n / accuracy). A second pass
-    per bracket counts the values below it and gathers only the distinct
-    values inside it, with their counts, so the driver receives at most
-    ``band_limit`` values whatever the size of the data. When a bracket is
-    too wide or misses its rank, the search narrows inside it.
-    """
-    v = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    eps = 2.0 / accuracy
-    fracs = sorted({min(1.0, max(0.0, q + d)) for q in probs for d in (-eps, eps)})
-    row = v.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("mn"), F.max("_v").alias("mx"),
-                F.percentile_approx("_v", fracs, accuracy).alias("b")).first()
-    n = row["n"]
-    if n == 0:
-        return [None] * len(probs)
-    at = dict(zip(fracs, row["b"]))
-    at[0.0], at[1.0] = row["mn"], row["mx"]
-    whole = _band(v, row["mn"], row["mx"], band_limit) if n <= band_limit else None
-    out = []
-    for q in probs:
-        pos = q * (n - 1)
-        r_lo, r_hi = math.floor(pos), math.ceil(pos)
-        band = whole
-        if band is None:
-            band = _band(v, at[min(1.0, max(0.0, q - eps))], at[min(1.0, max(0.0, q + eps))], band_limit)
-        got = {}
-        if band is not None:
-            under, values = band
-            seen = under
-            for val, cnt in values:
-                for r in (r_lo, r_hi):
-                    if r not in got and seen <= r < seen + cnt:
-                        got[r] = val
-                seen += cnt
-        for r in (r_lo, r_hi):
-            if r not in got:
-                got[r] = _value_at_rank(v, r, n, accuracy, band_limit)
-        out.append(got[r_lo] + (pos - r_lo) * (got[r_hi] - got[r_lo]))
-    return out
-
-
-def _band(v: DataFrame, a, b, band_limit: int):
-    """Count of values below ``a`` and the sorted (value, count) pairs in [a, b]."""
-    key = F.when(F.col("_v") < F.lit(a), F.lit(None)).otherwise(F.col("_v"))
-    rows = (v.where(F.col("_v") <= F.lit(b)).groupBy(key.alias("k")).count()
-            .orderBy(F.col("k").asc_nulls_first()).limit(band_limit + 2).collect())
-    under = 0
-    values = []
-    for r in rows:
-        if r["k"] is None:
-            under = r["count"]
-        else:
-            values.append((r["k"], r["count"]))
-    if len(values) > band_limit:
-        return None
-    return under, values
-
-
-def _value_at_rank(v: DataFrame, rank: int, n: int, accuracy: int, band_limit: int,
-                   low=None, high=None, below: int = 0, depth: int = 0):
-    """The value at 0-based ``rank`` among ``v`` restricted to [low, high]."""
-    scope = v
-    if low is not None:
-        scope = scope.where((F.col("_v") >= F.lit(low)) & (F.col("_v") <= F.lit(high)))
-    m = n if low is None else None
-    if m is None:
-        m = scope.count()
-    local = rank - below
-    eps = max(2.0 / accuracy, 2.0 / max(m, 1))
-    q_lo = max(0.0, local / max(m - 1, 1) - eps)
-    q_hi = min(1.0, local / max(m - 1, 1) + eps)
-    if m <= band_limit:
-        q_lo, q_hi = 0.0, 1.0
-    row = scope.agg(F.percentile_approx("_v", [q_lo, q_hi], accuracy).alias("b")).first()
-    a, b = row["b"][0], row["b"][1]
-    if q_lo == 0.0:
-        a = scope.agg(F.min("_v")).first()[0]
-    if q_hi == 1.0:
-        b = scope.agg(F.max("_v")).first()[0]
-    stats = scope.agg(F.count_if(F.col("_v") < F.lit(a)).alias("under"),
-                      F.count_distinct(F.when((F.col("_v") >= F.lit(a)) & (F.col("_v") <= F.lit(b)),
-                                              F.col("_v"))).alias("distinct")).first()
-    under = below + stats["under"]
-    if stats["distinct"] > band_limit and depth < 8:
-        return _value_at_rank(v, rank, n, accuracy, band_limit, a, b, under, depth + 1)
-    band = (scope.where((F.col("_v") >= F.lit(a)) & (F.col("_v") <= F.lit(b)))
-            .groupBy("_v").count().orderBy("_v").collect())
-    seen = under
-    for r in band:
-        seen += r["count"]
-        if rank < seen:
-            return r["_v"]
-    raise RuntimeError("rank bracket missed; percentile sketch error exceeded its bound")
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    return F.bround(c, digits)
+def exact_percentile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list:
+    """Global exact, linearly interpolated percentiles as Python floats; None without values."""
+    names = [f"p{i}" for i in range(len(probs))]
+    row = exact_percentiles(df, value, probs, names=names).first()
+    return [row[c] for c in names] if row else [None] * len(probs)

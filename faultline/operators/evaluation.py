@@ -44,15 +44,12 @@ def average_precision(df: DataFrame, score: str, label: str, by: Sequence[str] =
     by = list(by)
     counts = df.groupBy(*by, _score(score)).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
-    rt = running_totals(counts, [F.col("_s").desc()], ["_pos", "_neg"], by)
+    rt = running_totals(counts, ["_s"], ["_pos", "_neg"], by, descending=True)
     precision = F.col("cum__pos") / (F.col("cum__pos") + F.col("cum__neg"))
     g = rt.groupBy(*by).agg(F.sum("_pos").alias("_p"), F.sum(F.col("_pos") * precision).alias("_w"))
     return g.select(*by, F.when(F.col("_p") > 0, F.col("_w") / F.col("_p")).alias("ap"))
 
 
-KEY_BITS = 16
-
-
 def concordance(df: DataFrame, score: str, duration: str, event: str,
                 by: Sequence[str] = ()) -> DataFrame:
     """Harrell's C: higher score should fail sooner; score ties count one half.
@@ -61,9 +58,9 @@ def concordance(df: DataFrame, score: str, duration: str, event: str,
     key = 2 × duration + (1 − event). The comparable j of i are split by the
     highest bit in which key_j and key_i differ: for that bit b, both keys
     share the bits above b, key_i has 0 and key_j has 1. Each row is emitted
-    once per bit (16 rows), and within each (bit, prefix) group the number of
+    once per bit of the largest key, and within each (bit, prefix) group the number of
     j rows with a lower score is a running count over distinct scores. Total
-    work is O(16 · n log n), with no pairs materialised.
+    work is O(bits · n log n), with no pairs materialised.
     """
     by = list(by)
     key = (F.col(duration).cast("bigint") * 2 + (1 - F.col(event).cast("bigint")))
@@ -71,11 +68,12 @@ def concordance(df: DataFrame, score: str, duration: str, event: str,
     # comparable pairs: for each event row, the rows with a strictly greater key
     per_key = base.groupBy(*by, "_key").agg(F.count(F.lit(1)).alias("_n"),
                                             F.count_if(F.col("_e") == 1).alias("_ev"))
-    suffix = running_totals(per_key, [F.col("_key").desc()], ["_n"], by)
+    suffix = running_totals(per_key, ["_key"], ["_n"], by, descending=True)
     pairs = suffix.groupBy(*by).agg(
         F.sum(F.col("_ev") * (F.col("cum__n") - F.col("_n"))).alias("pairs"))
     # concordant pairs, one bit level at a time
-    bits = F.explode(F.sequence(F.lit(0), F.lit(KEY_BITS - 1))).alias("_b")
+    largest = base.agg(F.max("_key").alias("k")).first()["k"] or 0
+    bits = F.explode(F.sequence(F.lit(0), F.lit(max(int(largest).bit_length(), 1) - 1))).alias("_b")
     levels = base.select(*by, "_key", "_e", "_s", bits)
     bit = F.expr("shiftright(_key, _b) & 1")
     levels = levels.select(*by, "_b", F.expr("shiftright(_key, _b + 1)").alias("_prefix"),
@@ -151,7 +149,7 @@ def kaplan_meier(survival: DataFrame, group: str = "asset_type", min_rows: int =
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("event") == 1).alias("deaths"))
     sizes = counts.groupBy(group).agg(F.sum("_n").alias("_size")).where(F.col("_size") >= min_rows)
     counts = counts.join(sizes.select(group), group)
-    at_risk = running_totals(counts, [F.col("duration_days").desc()], ["_n"], [group])
+    at_risk = running_totals(counts, ["duration_days"], ["_n"], [group], descending=True)
     at_risk = at_risk.withColumn("at_risk", F.col("cum__n")).drop("cum__n")
     factor = 1 - F.col("deaths") / F.col("at_risk")
     logged = at_risk.select("*", F.when(factor > 0, F.log(factor)).otherwise(F.lit(0.0)).alias("_log"),
