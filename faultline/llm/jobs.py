@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.llm import decontaminate
+from faultline.llm import decontaminate, language, mixing, near_duplicates, personal_data, sharding
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,28 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark."""
     return decontaminate.contamination_report(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return personal_data.personal_data_report(_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, with a held-out quarter to judge it by."""
+    return language.language_report(_table(spark, source_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in forty shards of near-equal bytes."""
+    return sharding.shard_report(_table(spark, source_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order in which training reads the documents, small sources repeated."""
+    return mixing.mixture_report(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of near copies among all documents."""
+    return near_duplicates.near_duplicate_report(_table(spark, source_dir, "documents"))

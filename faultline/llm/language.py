@@ -293,6 +293,11 @@ def predict_language(docs: DataFrame, models: LanguageModels, text: str = "text"
     return _prediction(docs.sparkSession.sparkContext.broadcast(models))(F.col(text))
 
 
+def keep_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Drop documents that the models, learned from the labelled ones, reject; all columns stay."""
+    return docs.where(~predict_language(docs, learn_languages(docs, text, lang), text).rejected)
+
+
 def language_report(docs: DataFrame) -> DataFrame:
     """Predicted language of every document, by models that never saw the held-out quarter."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
