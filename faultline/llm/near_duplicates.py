@@ -3,11 +3,11 @@
 1. Equal texts share one node of the graph, so large groups of copies cost one row.
 2. Each text gets many universal hash minima; nodes that agree on all minima of a
    band meet in a bucket.
-3. In every bucket all nodes are compared with the bucket's first few nodes, on
-   their full shingle sets. Found links are joined into components. Buckets that
-   still hold several components go on with their next nodes, until every pair
-   that could join two components has been compared. Work per step is linear in
-   the bucket's size, and no link is left out.
+3. In every bucket all nodes are compared with the bucket's first few nodes: by
+   their signatures, then on their full shingle sets. Found links are joined into
+   components. Buckets that still hold several components go on with their next
+   nodes, until every pair that could join two components has been compared. A
+   group of copies is settled by its first node; no link is left out.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ SHINGLE_WORDS = 3
 MIN_PERCENT = 85
 BANDS = 20
 BAND_ROWS = 5
-#: Nodes of a bucket that all others are compared with: in the first step, and in each later one.
-FIRST_LEADERS, LEADERS = 1, 8
+#: In each step a bucket's other nodes are compared with this many times more of its nodes than before.
+MORE_LEADERS = 8
+#: Nodes whose texts are fetched by a broadcast of their keys; for more, texts are shuffled.
+BROADCAST_NODES = 500_000
 
 
 def _multipliers(count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,26 +45,43 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _signatures(size: int, bands: int, rows: int):
-    @F.arrow_udf("struct<n:bigint,bands:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,bands:array<bigint>,sketch:binary>")
     def sign(texts: pa.Array) -> pa.Array:
         scale, shift = _multipliers(bands * rows)
-        counts, keys = [], []
+        counts, keys, sketches = [], [], []
         for _, _, part, cuts in chunks(*utf8(texts)):
             made, at = shingles(words(part, cuts, BLANK_WORDS), size)
             counts += [len(np.unique(made[a:b])) for a, b in zip(at[:-1], at[1:])]
             full = np.flatnonzero(np.diff(at))
             band = np.zeros((len(at) - 1, bands), np.uint64)
+            sketch = np.zeros((len(at) - 1, bands * rows), np.uint8)
             for k in range(bands * rows if len(full) else 0):
                 least = np.minimum.reduceat(made * scale[k] + shift[k], at[full])
                 band[full, k // rows] = mix(band[full, k // rows] ^ least)
+                sketch[full, k] = mix(least).astype(np.uint8)
             keys.append(band)
+            sketches += [row.tobytes() for row in sketch]
         flat = np.concatenate(keys).view(np.int64).ravel() if keys else np.zeros(0, np.int64)
         offsets = np.arange(len(counts) + 1, dtype=np.int32) * bands
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["n", "bands"])
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                                           pa.array(sketches, pa.binary())], ["n", "bands", "sketch"])
 
     return sign
 
 
+def _promising(minima: int, percent: int):
+    """Whether signatures agree in as many minima as similar sets do but for one pair in millions."""
+    share = percent / 100
+    least = minima * share - 5.5 * (minima * share * (1 - share)) ** 0.5
+
+    @F.arrow_udf("boolean")
+    def promising(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (utf8(x)[0].reshape(-1, minima) for x in (left, right))
+        return pa.array((a == b).sum(axis=1) >= least)
+
+    return promising
+
+
 def _similar(size: int, percent: int):
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -100,15 +119,15 @@ def _node(text: str) -> Column:
     return F.xxhash64(text)
 
 
-def _links(docs: DataFrame, nodes: DataFrame, text: str, doc_id: str, size: int, percent: int) -> DataFrame | None:
+def _links(docs: DataFrame, signed: DataFrame, text: str, doc_id: str, size: int, percent: int, minima: int) -> DataFrame | None:
     """``(node, root)`` of all nodes that have a link, or None."""
-    spark = docs.sparkSession
-    buckets = nodes.select("node", F.posexplode("bands").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("bucket")
-    left = materialize(buckets.join(shared, "bucket", "left_semi").withColumn("root", F.col("node")))
+    buckets = signed.select("node", F.posexplode("bands").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("bucket")
+    left = materialize(buckets.join(shared, "bucket", "left_semi").distinct().withColumn("root", F.col("node")))
+    one = materialize(signed.select("node", "d", "sketch").join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
     texts = docs.where(F.col(text).isNotNull()).select(_node(text).alias("node"), F.col(doc_id).alias("d"), F.col(text).alias("t"))
     known = edges = None
-    leaders = FIRST_LEADERS
+    leaders = 1
     while not left.isEmpty():
         order = Window.partitionBy("bucket").orderBy("node")
         first = left.withColumn("r", F.row_number().over(order)).where(F.col("r") <= leaders)
@@ -117,25 +136,35 @@ def _links(docs: DataFrame, nodes: DataFrame, text: str, doc_id: str, size: int,
                  .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
         if known is not None:
             pairs = pairs.join(known, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        known = pairs if known is None else known.unionAll(pairs)
-        wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node"))).distinct()
-        wanted = wanted.join(nodes.select("node", "d"), "node")
-        some = texts.join(wanted, (texts.node == wanted.node) & texts.d.eqNullSafe(wanted.d), "left_semi").select("node", "t")
-        some = materialize(some)
-        judged = (pairs.join(some.select(F.col("node").alias("b"), F.col("t").alias("tb")), "b")
-                  .join(some.select(F.col("node").alias("a"), F.col("t").alias("ta")), "a"))
-        found = judged.where(_similar(size, percent)(F.col("ta"), F.col("tb"))).select("a", "b")
-        edges = connected_components(found if edges is None else found.unionAll(edges.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        pairs = (pairs.join(one.select(F.col("node").alias("a"), F.col("sketch").alias("sa")), "a")
+                 .join(one.select(F.col("node").alias("b"), F.col("sketch").alias("sb")), "b"))
+        pairs = materialize(pairs.where(_promising(minima, percent)(F.col("sa"), F.col("sb"))).select("a", "b"))
+        if not pairs.isEmpty():
+            known = pairs if known is None else known.unionAll(pairs)
+            found = _verified(pairs, one, texts, size, percent)
+            edges = connected_components(found if edges is None else found.unionAll(edges.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         # The leaders have met everyone in their bucket; the rest goes on where it spans several components.
-        rest = left.drop("root").join(first.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
-        rest = rest.join(edges, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rest = left.join(first.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
+        if edges is not None:
+            rest = rest.drop("root").join(edges, "node", "left").withColumn("root", F.coalesce("root", "node"))
         open_buckets = rest.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
         left = materialize(rest.join(open_buckets, "bucket", "left_semi"))
-        leaders = LEADERS
+        leaders *= MORE_LEADERS
     return edges
 
 
+def _verified(pairs: DataFrame, one: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = materialize(one.select("node", "d").join(wanted, "node", "left_semi"))
+    if wanted.count() <= BROADCAST_NODES:
+        wanted = F.broadcast(wanted)
+    some = texts.join(wanted, (texts.node == wanted.node) & texts.d.eqNullSafe(wanted.d), "left_semi").select("node", "t")
+    judged = (pairs.join(some.select(F.col("node").alias("b"), F.col("t").alias("tb")), "b")
+              .join(some.select(F.col("node").alias("a"), F.col("t").alias("ta")), "a"))
+    return judged.where(_similar(size, percent)(F.col("ta"), F.col("tb"))).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = SHINGLE_WORDS,
                           percent: int = MIN_PERCENT, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """One row per document: its id, number of distinct shingles and its group's least id.
@@ -151,8 +180,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     sign = _signatures(size, bands, rows)
     signed = materialize(docs.select(F.col(doc_id).alias("d"), _node(text).alias("node"), sign(F.col(text)).alias("s")).select("d", "node", "s.*"))
     full = signed.where("n > 0")
-    nodes = materialize(full.groupBy("node").agg(F.min("d").alias("d"), F.min("bands").alias("bands")))
-    roots = _links(docs, nodes, text, doc_id, size, percent)
+    nodes = full.groupBy("node").agg(F.min("d").alias("d"))
+    roots = _links(docs, full, text, doc_id, size, percent, bands * rows)
     named = nodes.select("node", "d", F.col("node").alias("root"))
     if roots is not None:
         named = nodes.select("node", "d").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
