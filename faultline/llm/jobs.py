@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.llm import decontaminate, language, mixing, near_duplicates, personal_data, sharding
+from faultline.llm import decontaminate, language, licenses, mixing, near_duplicates, personal_data, quality, sharding
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,13 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return near_duplicates.near_duplicate_report(_table(spark, source_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License statements in every document."""
+    return licenses.license_report(_table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text measures and the cleaning verdict of every document."""
+    return quality.quality_report(_table(spark, source_dir, "documents"))
