@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.llm import decontaminate, language, licenses, mixing, near_duplicates, personal_data, quality, sharding
+from faultline.llm import (decontaminate, language, licenses, mixing, near_duplicates, personal_data, quality,
+                           repeated_passages, scoring, sharding)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -53,3 +54,13 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text measures and the cleaning verdict of every document."""
     return quality.quality_report(_table(spark, source_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    return repeated_passages.repeated_passage_report(_table(spark, source_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable every document is under a language model of the corpus."""
+    return scoring.score_report(_table(spark, source_dir, "documents"))

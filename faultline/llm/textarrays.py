@@ -50,6 +50,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base, and of its inverse, for at least ``n`` places."""
+    return _POWERS.of(n)
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes as one array and each row's offsets in it; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
