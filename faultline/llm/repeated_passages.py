@@ -12,7 +12,9 @@ Either sort deals the suffixes into buckets by their key, the fingerprint of
 the bytes to be compared, and sorts one bucket at a time. A string that repeats
 within a run of documents is settled there and sent on once, so a passage that
 stands in every document costs a bucket one entry a run, not one a document.
-Fingerprints have 64 bits; bytes are lost to chance only where both sorts err.
+A bucket compares as many bytes of a fingerprint as keep chance matches rare in
+a bucket of its size: few for the first sort, which only selects, more for the
+second, which decides.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ RUN_BYTES = 4 << 20
 #: Text for which there is one bucket.
 BUCKET_BYTES = 8 << 20
 
+#: Bytes of a fingerprint that the selecting and the deciding sort compare.
+SELECT_KEY, DECIDE_KEY = 4, 7
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _KEYED = "bucket int, settled boolean, node binary, count binary, at binary, key binary"
 _RANGES = "node bigint, start bigint, end bigint"
@@ -86,7 +91,18 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def _keyed_rows(nodes: np.ndarray, cuts: np.ndarray, at: np.ndarray, keys: np.ndarray, before: int, after: int, buckets: int) -> Iterator[tuple]:
+def _short(keys: np.ndarray, width: int) -> bytes:
+    """The upper ``width`` bytes of each key; the bucket tells the lower ones apart."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:].tobytes()
+
+
+def _long(keys: bytes, width: int) -> np.ndarray:
+    raw = np.frombuffer(keys, np.uint8).reshape(-1, width)
+    return np.pad(raw, ((0, 0), (8 - width, 0))).view("<u8").ravel()
+
+
+def _keyed_rows(nodes: np.ndarray, cuts: np.ndarray, at: np.ndarray, keys: np.ndarray, before: int, after: int,
+                buckets: int, width: int) -> Iterator[tuple]:
     """Rows for the buckets: places whose key is alone in this run, and one key for those that aren't."""
     doc = np.searchsorted(cuts, at, "right") - 1
     inner = at - cuts[doc]
@@ -103,10 +119,10 @@ def _keyed_rows(nodes: np.ndarray, cuts: np.ndarray, at: np.ndarray, keys: np.nd
         mine, known = alone[a[b]:a[b + 1]], once[o[b]:o[b + 1]]
         if len(mine) or len(known):
             inside, count = np.unique(doc[mine], return_counts=True)
-            yield b, False, nodes[inside].tobytes(), _planes(count), _planes(inner[mine]), np.concatenate([keys[mine], keys[known]]).tobytes()
+            yield b, False, nodes[inside].tobytes(), _planes(count), _planes(inner[mine]), _short(np.concatenate([keys[mine], keys[known]]), width)
 
 
-def _repeated_in_bucket(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
+def _repeated_in_bucket(rows: pa.Table, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
     """Of one bucket: ranges settled before, then all places whose key has a twin."""
     docs, places, keys, asked, nodes, n = [], [], [], [], [], 0
     for batch in rows.to_batches(max_chunksize=64):
@@ -115,7 +131,7 @@ def _repeated_in_bucket(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray
             if r["settled"]:
                 yield node, at, _numbers(r["key"]), True
                 continue
-            key = np.frombuffer(r["key"], np.uint64)
+            key = _long(r["key"], width)
             docs.append(np.repeat(np.arange(n, n + len(node)), _numbers(r["count"])))
             places.append(at)
             keys.append(key)
@@ -127,12 +143,12 @@ def _repeated_in_bucket(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray
         yield np.concatenate(nodes), np.concatenate(docs)[twin], np.concatenate(places)[twin], False
 
 
-def _repeated(places: DataFrame, before: int, after: int) -> DataFrame:
+def _repeated(places: DataFrame, before: int, after: int, width: int) -> DataFrame:
     """Sort suffixes one bucket at a time; for each text, the ranges around those that repeat."""
 
     def sort_bucket(rows: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64),) * 3]
-        for node, a, b, settled in _repeated_in_bucket(rows):
+        for node, a, b, settled in _repeated_in_bucket(rows, width):
             if settled:
                 found.append((node, a, b))
             else:
@@ -141,7 +157,7 @@ def _repeated(places: DataFrame, before: int, after: int) -> DataFrame:
         return pa.table(dict(zip(("node", "start", "end"), map(np.concatenate, zip(*found)))))
 
     ranges = places.groupBy("bucket").applyInArrow(sort_bucket, _RANGES)
-    return ranges.groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return ranges.groupBy(F.col("node").alias("_node")).agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
 
 
 def _marked(ranges: pa.Array, cuts: np.ndarray) -> np.ndarray:
@@ -155,38 +171,40 @@ def _marked(ranges: pa.Array, cuts: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(start, minlength=n) - np.bincount(end, minlength=n))[:-1] > 0
 
 
-def repeated_ranges(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def _repeated_ranges(docs: DataFrame, text: str, length: int) -> DataFrame:
     """For each text that holds a string of ``length`` bytes standing anywhere else too: where.
 
-    Returns ``node``, the text's ``xxhash64``, and ``ranges``, byte ranges that
-    together cover all such strings. Equal texts share a row. NULL and short
-    texts have none.
+    ``docs`` has the text's hash as ``_text``. Returns it as ``_node``, once for
+    equal texts, and ``_ranges`` that together cover all such strings.
     """
     period, cover = difference_cover(length)
-    texts = docs.select(F.xxhash64(text).alias("node"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
-    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
-    def suffixes(compared: int, before: int, after: int, covered: bool):
+    def suffixes(compared: int, before: int, after: int, width: int, covered: bool):
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                nodes = batch["node"].to_numpy()
-                for a, b, part, cuts in chunks(*utf8(batch["text"]), RUN_BYTES):
+                nodes = batch["_text"].to_numpy()
+                for a, b, part, cuts in chunks(*utf8(batch[text]), RUN_BYTES):
                     if covered:
                         inner = np.arange(len(part)) - np.repeat(cuts[:-1], np.diff(cuts))
                         at = np.flatnonzero(cover[inner % period])
                     else:
-                        at = np.flatnonzero(_marked(batch["ranges"][a:b], cuts))
+                        at = np.flatnonzero(_marked(batch["_ranges"][a:b], cuts))
                     at = at[at + compared <= cuts[np.searchsorted(cuts, at, "right")]]
                     if len(at):
-                        rows = list(_keyed_rows(nodes[a:b], cuts, at, fingerprints(part, at, compared), before, after, buckets))
+                        keys = fingerprints(part, at, compared)
+                        rows = _keyed_rows(nodes[a:b], cuts, at, keys, before, after, buckets, width)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), *[pa.binary()] * 4))],
                             ["bucket", "settled", "node", "count", "at", "key"])
         return deal
 
-    near = _repeated(texts.mapInArrow(suffixes(length - period + 1, period - 1, 1, True), _KEYED), period - 1, 1)
-    return _repeated(texts.join(near, "node").mapInArrow(suffixes(length, 0, length, False), _KEYED), 0, length)
+    select = suffixes(length - period + 1, period - 1, 1, SELECT_KEY, True)
+    near = _repeated(docs.select("_text", text).mapInArrow(select, _KEYED), period - 1, 1, SELECT_KEY)
+    # The same columns as in the last join, so that Spark shuffles the texts once for both.
+    decide = suffixes(length, 0, length, DECIDE_KEY, False)
+    return _repeated(docs.join(near, F.col("_text") == F.col("_node")).mapInArrow(decide, _KEYED), 0, length, DECIDE_KEY)
 
 
 _CUT = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
@@ -213,10 +231,10 @@ def cut_repeated_passages(docs: DataFrame, text: str = "text", length: int = LEN
     character, so ``kept`` is binary. NULL counts as empty; empty tables give
     empty results. Other columns stay, save one named ``cut``, which is replaced.
     """
-    found = repeated_ranges(docs, text, length).select(F.col("node").alias("_node"), F.col("ranges").alias("_ranges"))
-    joined = docs.withColumn("_text_node", F.xxhash64(text)).join(found, F.col("_text_node") == F.col("_node"), "left")
+    hashed = docs.drop("cut").withColumn("_text", F.xxhash64(text))
+    joined = hashed.join(_repeated_ranges(hashed, text, length), F.col("_text") == F.col("_node"), "left")
     cut = F.arrow_udf(_cut_text, _CUT)
-    return joined.withColumn("cut", cut(F.col(text), F.col("_ranges"))).drop("_text_node", "_node", "_ranges")
+    return joined.withColumn("cut", cut(F.col(text), F.col("_ranges"))).drop("_text", "_node", "_ranges")
 
 
 def repeated_passage_report(docs: DataFrame) -> DataFrame:
