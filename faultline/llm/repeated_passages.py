@@ -34,7 +34,7 @@ COVERS = {7: (1,), 21: (3, 7), 73: (1,), 273: (1, 91, 117)}
 #: Text whose suffixes are compared with each other before they are sent to buckets.
 RUN_BYTES = 4 << 20
 #: Text for which there is one bucket.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 24 << 20
 
 #: Bytes of a fingerprint that the selecting and the deciding sort compare.
 SELECT_KEY, DECIDE_KEY = 4, 7
@@ -119,7 +119,10 @@ def _keyed_rows(nodes: np.ndarray, cuts: np.ndarray, at: np.ndarray, keys: np.nd
         mine, known = alone[a[b]:a[b + 1]], once[o[b]:o[b + 1]]
         if len(mine) or len(known):
             inside, count = np.unique(doc[mine], return_counts=True)
-            yield b, False, nodes[inside].tobytes(), _planes(count), _planes(inner[mine]), _short(np.concatenate([keys[mine], keys[known]]), width)
+            steps = np.diff(inner[mine], prepend=0)  # from place to place; a document's first counts from its start
+            start = np.cumsum(count) - count
+            steps[start] = inner[mine][start]
+            yield b, False, nodes[inside].tobytes(), _planes(count), _planes(steps), _short(np.concatenate([keys[mine], keys[known]]), width)
 
 
 def _repeated_in_bucket(rows: pa.Table, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
@@ -131,8 +134,11 @@ def _repeated_in_bucket(rows: pa.Table, width: int) -> Iterator[tuple[np.ndarray
             if r["settled"]:
                 yield node, at, _numbers(r["key"]), True
                 continue
-            key = _long(r["key"], width)
-            docs.append(np.repeat(np.arange(n, n + len(node)), _numbers(r["count"])))
+            key, count = _long(r["key"], width), _numbers(r["count"])
+            start = np.cumsum(count) - count
+            walked = np.cumsum(at)
+            at = walked - np.repeat(walked[start] - at[start], count)
+            docs.append(np.repeat(np.arange(n, n + len(node)), count))
             places.append(at)
             keys.append(key)
             asked.append(np.arange(len(key)) < len(at))
