@@ -1,7 +1,7 @@
 import random
 import re
 
-from faultline.llm.licenses import BASE, license_report
+from faultline.llm.licenses import BASE, KEYWORDS, license_report, signatures
 
 
 def brute(text):
@@ -25,3 +25,24 @@ def test_stated_licenses(spark):
     texts = ["This work is licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: MIT", "Photo: CC BY-SA 4.0 license", "An apache flew by."]
     got = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["doc_id"]: (r["labels"], r["score"]) for r in got} == {0: ("apache", 1.0), 1: ("mit", 1.0), 2: ("cc-by,cc-by-sa", 1.0), 3: ("", 0.0)}
+
+
+def test_standard_notices(spark):
+    notices = {
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license": "boost",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "See the Eclipse Public License for details.": "epl",
+        "Apache License: released under MIT": "apache,mit",
+        "The gplx license is not known.": "",
+    }
+    got = license_report(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == dict(enumerate(notices.values()))
+
+
+def test_every_rule_has_a_keyword():
+    assert not [phrase for phrase in signatures() if not any(k in phrase for k in KEYWORDS)]
