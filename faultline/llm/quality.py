@@ -58,7 +58,7 @@ def clean_lines(text: Column) -> Column:
     """The lines that pass all rules, without repeats."""
     def good(line: Column) -> Column:
         filled = _length_without(line, _BLANK)
-        letters = _length_without(line, r"[^\p{L}\p{N}]")
+        letters = _length_without(line, r"[^\p{L}\p{M}\p{N}]")
         navigation = F.regexp_count(line, F.lit(r"[|>»•]")) >= 3
         furniture = F.lower(line).rlike("|".join(BOILERPLATE)) & (filled < 100)
         return (filled > 0) & ~navigation & ~furniture & (letters >= 0.6 * filled)

@@ -28,3 +28,12 @@ def test_prose_stays_and_page_furniture_goes(spark):
     menu = "\n".join(f"Home{i} | News{i} | About{i} | Contact{i}" for i in range(30))
     got = quality_report(spark.createDataFrame([(1, prose), (2, menu), (3, prose + "\nRead more")], "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["kept"] for r in got} == {1: True, 2: False, 3: True}
+
+
+def test_prose_with_vowel_signs_stays(spark):
+    rnd = random.Random(6)
+    words = ["हिन्दी में लिखी हुई किताबें पढ़ने से बच्चों की भाषा सुधरती है और दुनिया को देखने की दृष्टि भी मिलती".split(),
+             "မြန်မာနိုင်ငံတွင် ကျောင်းသားများသည် စာအုပ်များကို နေ့စဉ် ဖတ်ရှုကြသည် မြို့ကြီးများတွင် စာကြည့်တိုက်များ ရှိသည် ကလေးများအတွက် ပုံပြင်များ".split()]
+    texts = ["\n".join(" ".join(rnd.choice(w) for _ in range(10)) for _ in range(8)) for w in words]
+    got = quality_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["clean_chars"] == r["word_chars"], r["kept"]) for r in got} == {0: (True, True), 1: (True, True)}
