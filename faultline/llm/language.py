@@ -128,7 +128,7 @@ class LanguageModels:
     contexts: list[tuple[HashTable, np.ndarray] | None]
     unseen: np.ndarray
     sharpness: float = 10.0
-    limit: float = float("inf")
+    limits: np.ndarray | None = None
 
     @classmethod
     def fit(cls, counts: dict[str, dict[str, int]]) -> LanguageModels:
@@ -249,11 +249,27 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         truth = np.array([models.languages.index(r["lang"]) for r in seen])
         loss = lambda s: -np.log(np.maximum(models.confidence(table, s)[np.arange(len(truth)), truth], 1e-9)).mean()
         models.sharpness = min((1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0), key=loss)
-        # Read backwards, a text keeps its letters but is in no language: what costs as much is rejected.
-        models.limit = max(float(table.min(axis=1).max()), float(np.median([min(r["backwards"]["costs"]) for r in seen])))
+        models.limits = rejection_limits(table, np.array([r["backwards"]["costs"] for r in seen]), truth)
     return models
 
 
+def rejection_limits(costs: np.ndarray, backwards: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Cost above which a text is in none of the languages, for each best language.
+
+    The limit lies well above nine tenths of the language's own texts, so a few
+    wrong labels don't move it. Read backwards, a text keeps its letters but is in
+    no language; what costs less than that is never rejected.
+    """
+    best, lowest, reverse = costs.argmin(axis=1), costs.min(axis=1), backwards.min(axis=1)
+
+    def limit(rows: np.ndarray) -> float:
+        middle, high = np.median(lowest[rows]), np.quantile(lowest[rows], 0.9, method="lower")
+        return max(float(middle + 4 * max(high - middle, 0)), float(np.median(reverse[rows])))
+
+    own = [np.flatnonzero((best == k) & (truth == k)) for k in range(costs.shape[1])]
+    return np.array([limit(rows if len(rows) else np.arange(len(costs))) for rows in own])
+
+
 def _costs(models: Broadcast):
     @F.arrow_udf("struct<costs:array<double>,letters:bigint>")
     def costs(texts: pa.Array) -> pa.Array:
@@ -277,7 +293,7 @@ def _prediction(models: Broadcast):
             costs, letters = m.cross_entropies(run)
             best, sure = costs.argmin(axis=1), m.confidence(costs).max(axis=1)
             for k, n, s, c in zip(best.tolist(), letters.tolist(), sure.tolist(), costs.min(axis=1).tolist()):
-                out.append({"lang": m.languages[k], "score": s, "rejected": c > m.limit} if n
+                out.append({"lang": m.languages[k], "score": s, "rejected": m.limits is not None and c > float(m.limits[k])} if n
                            else {"lang": UNKNOWN, "score": 0.0, "rejected": True})
         return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]))
 
@@ -288,7 +304,7 @@ def predict_language(docs: DataFrame, models: LanguageModels, text: str = "text"
     """A column with ``lang``, ``score`` (0 to 1) and ``rejected`` for each text of ``docs``.
 
     A NULL text, or one without a letter, is ``und`` with score 0 and rejected.
-    Texts that cost more than the calibrated limit keep their best language but are rejected.
+    Texts that cost more than their language's limit keep their best language but are rejected.
     """
     return _prediction(docs.sparkSession.sparkContext.broadcast(models))(F.col(text))
 

@@ -19,3 +19,14 @@ def test_held_out_documents_get_their_language(spark):
     kept = {r["doc_id"] for r in keep_known_languages(frame).collect()}
     assert len(kept & set(range(180))) >= 170 and not kept & {1000, 1001, 1002}
     assert language_report(frame.limit(0)).count() == 0
+
+
+def test_one_wrong_label_does_not_let_unknown_languages_in(spark):
+    # The labels are made up for the test; one of them is wrong on purpose.
+    rnd = random.Random(7)
+    docs = [(i, " ".join(rnd.choice(WORDS[lang]) for _ in range(40)), lang) for i, lang in enumerate(list(WORDS) * 60)]
+    russian = [(1000 + i, " ".join(rnd.choice("дом и вода с людьми под светом они были".split()) for _ in range(40)), None) for i in range(20)]
+    wrong = spark.createDataFrame([("достопримечательность" * n, ) for n in range(2, 60)], "text string")
+    held_back = wrong.where("pmod(shiftright(xxhash64(text), 32), 5) = 0").first()["text"]
+    frame = spark.createDataFrame(docs + russian + [(2000, held_back, "en")], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in keep_known_languages(frame).collect()} == set(range(180))
