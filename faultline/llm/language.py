@@ -25,6 +25,8 @@ from faultline.llm.textarrays import mix
 ORDER = 4
 #: Documents per language that the models are learned from; more add little to character statistics.
 SAMPLE_DOCS = 1000
+#: Distinct texts from which on a language has some held back.
+MIN_TEXTS = 20
 UNKNOWN = "und"
 _CHUNK = 1 << 18
 _START = "\x01" * (ORDER - 1)
@@ -223,19 +225,20 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModels:
-    """Fit and calibrate the models on about ``sample_docs`` texts of each language.
+    """Fit and calibrate the models on about ``sample_docs`` distinct texts of each language.
 
     Rows without a text or a language are left out. The sample is drawn by a hash
     of the text, so it doesn't depend on how the rows are stored. A fifth of it
-    is held back to calibrate confidence and rejection.
+    is held back to calibrate confidence and rejection, except in languages of
+    fewer than ``MIN_TEXTS`` texts, which need all of them to learn from.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h")).dropna()
-    sizes = {r["lang"]: r["count"] for r in labelled.dropna(subset=[text, lang]).groupBy(F.col(lang).alias("lang")).count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
     if not sizes:
         return LanguageModels.fit({})
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_docs / n))])
-    sample = rows.where(F.pmod("h", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    held_back = F.pmod(F.shiftright("h", 32), F.lit(5)) == 0
+    sample = rows.where(F.pmod("h", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).dropDuplicates(["lang", "h"])
+    held_back = (F.pmod(F.shiftright("h", 32), F.lit(5)) == 0) & F.col("lang").isin([k for k, n in sizes.items() if n >= MIN_TEXTS])
     counts: dict[str, dict[str, int]] = defaultdict(dict)
     tallied = sample.where(~held_back).select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, n bigint")
     for r in tallied.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toLocalIterator():

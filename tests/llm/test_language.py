@@ -1,6 +1,6 @@
 import random
 
-from faultline.llm.language import keep_known_languages, language_report
+from faultline.llm.language import keep_known_languages, language_report, learn_languages
 
 WORDS = {"en": "the house and water with people under light they would".split(), "de": "das haus und wasser mit leuten unter licht sie würden".split(),
          "fr": "la maison et eau avec des gens sous lumière ils".split()}
@@ -30,3 +30,8 @@ def test_one_wrong_label_does_not_let_unknown_languages_in(spark):
     held_back = wrong.where("pmod(shiftright(xxhash64(text), 32), 5) = 0").first()["text"]
     frame = spark.createDataFrame(docs + russian + [(2000, held_back, "en")], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in keep_known_languages(frame).collect()} == set(range(180))
+
+
+def test_copies_do_not_crowd_out_a_language(spark):
+    rows = [(" ".join(WORDS["fr"]), "fr")] * 2000 + [(" ".join(WORDS["de"]), "de")] * 2000 + [(f"the house {w}", "en") for w in WORDS["en"]]
+    assert learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample_docs=20).languages == ["de", "en", "fr"]
