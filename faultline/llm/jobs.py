@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.llm import (decontaminate, language, licenses, mixing, near_duplicates, personal_data, quality,
-                           repeated_passages, scoring, sharding)
+from faultline.llm import (decontaminate, filter_audit, infill, jaccard_join, language, licenses, mixing, near_duplicates,
+                           personal_data, quality, repeated_passages, scoring, sharding)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,18 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How probable every document is under a language model of the corpus."""
     return scoring.score_report(_table(spark, source_dir, "documents"))
+
+
+def documents_for_infilling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-the-middle training."""
+    return infill.infill_report(_table(spark, source_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word shingles."""
+    return jaccard_join.similar_text_groups(_table(spark, source_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each text filter removes from every language, in every order of the filters."""
+    return filter_audit.filter_audit(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
