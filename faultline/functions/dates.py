@@ -2,10 +2,10 @@
 
 Exports mix day-first layouts (``d.M.yyyy``, ``d-M-yyyy``, ``d/M/yyyy``) and
 the year-first ``yyyy-M-d``, each optionally followed by `` H:m`` or
-`` H:m:s``. One full-match regular expression validates the layout (the
-separator must repeat), a split yields the fields, and
-``try_make_timestamp_ntz`` rejects impossible calendar dates, so the whole
-parse stays a JVM expression with no per-row Python.
+`` H:m:s``. One regular expression empties text in any other layout (the
+separator must repeat), another one puts the year first, and the cast rejects
+impossible dates. The text is used once in that chain, so the expression stays
+small wherever the optimizer copies it.
 """
 
 from __future__ import annotations
@@ -13,61 +13,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.text import strip_ws
-
+_DATE = r"(?:\d{1,2}([./-])\d{1,2}\1(?!0000)\d{4}|(?!0000)\d{4}-\d{1,2}-\d{1,2})"
 _TIME = r"(?: \d{1,2}:\d{1,2}(?::\d{1,2})?)?"
-DAY_FIRST = r"^\d{1,2}([./-])\d{1,2}\1\d{4}" + _TIME + "$"
-YEAR_FIRST = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME + "$"
+OTHER_LAYOUT = r"^(?!\s*" + _DATE + _TIME + r"\s*$)[\s\S]*$"
+DAY_FIRST = r"^\s*(\d{1,2})[./-](\d{1,2})[./-](\d{4})"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
 
-def date_tokens(c: Column | str) -> Column:
-    """First phase of parsing: the layout found and the split fields.
-
-    Kept as a struct column so the regular expressions run once per value;
-    :func:`assemble_date` then builds the timestamp from it.
-    """
-    t = strip_ws(F.col(c) if isinstance(c, str) else c)
-    layout = F.when(t.rlike(DAY_FIRST), F.lit(1)).when(t.rlike(YEAR_FIRST), F.lit(2))
-    return F.struct(layout.alias("layout"), F.split(t, r"[./: -]").alias("parts"))
-
-
-def assemble_date(tokens: Column) -> Column:
-    """Second phase: fields to a zone-less timestamp; impossible dates give NULL."""
-    layout, parts = tokens["layout"], tokens["parts"]
-
-    def field(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
-
-    year = F.when(layout == 1, field(3)).when(layout == 2, field(1))
-    month = F.when(layout.isNotNull(), field(2))
-    day = F.when(layout == 1, field(1)).when(layout == 2, field(3))
-    hour = F.coalesce(field(4), F.lit(0))
-    minute = F.coalesce(field(5), F.lit(0))
-    second = F.coalesce(field(6), F.lit(0))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    # make_timestamp rolls second 60 into the next minute; a clock never shows it.
-    return F.when((year >= 1) & (second < 60), ts)
-
-
 def parse_mixed_dates(c: Column | str) -> Column:
-    """Parse a text column in the mixed export layouts; anything else is NULL.
+    """Parse a text column in the mixed export layouts; anything else is NULL."""
+    known = F.regexp_replace(F.col(c) if isinstance(c, str) else c, OTHER_LAYOUT, "")
+    return F.regexp_replace(known, DAY_FIRST, "$3-$2-$1").try_cast("timestamp_ntz")
 
-    For several date columns in one projection, prefer selecting
-    :func:`date_tokens` first and :func:`assemble_date` in a second
-    ``select``, which keeps generated code small.
-    """
-    return assemble_date(date_tokens(c))
 
+def evaluate_once(df: DataFrame, keep: list[Column | str], **columns: Column) -> DataFrame:
+    """Select ``keep`` and the named expressions, which each row computes a single time.
 
-def parse_date_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Replace/add parsed timestamp columns ``{output: text_input}`` in two projections."""
-    tok = df.select("*", *[date_tokens(src).alias(f"_tok_{out}") for out, src in mapping.items()])
-    keep = [c for c in df.columns if c not in mapping]
-    return tok.select(*keep, *[assemble_date(F.col(f"_tok_{out}")).alias(out)
-                               for out in mapping])
+    The optimizer copies a projected expression into every filter that names
+    it. As the fields of a generated row they are not copied; columns that
+    nobody reads are still pruned from ``keep``.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -10,16 +10,26 @@ ranges, not by the data.
 
 :func:`exact_percentiles` builds on it: values are first reduced to
 ``(group, value, count)`` with a map-side combine, and the interpolated
-order statistics are read off the running counts.
+order statistics are read off the running counts. For whole-table
+percentiles, :func:`counted_percentiles` narrows value ranges instead: each
+step counts a fixed number of ranges and goes on in those that hold a
+wanted position.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.session import materialize
+
+#: Ranges that one narrowing step counts.
+VALUE_RANGES = 4096
+LARGEST = 1.7976931348623157e308
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
     cond = None
@@ -68,6 +78,8 @@ def running_totals(df: DataFrame, order_by: Sequence[str], sums: Sequence[str],
     """
     part_cols, order_cols = list(partition_by), list(order_by)
     n = _partitions(df, num_partitions)
+    # Cut points, running sums and range totals all read these rows.
+    df = materialize(df)
     ranged = df.withColumn("_pid", _range_number(df, [*part_cols, *order_cols], n))
     turn = F.desc if descending else F.asc
     local_w = (Window.partitionBy("_pid", *part_cols).orderBy(*[turn(c) for c in order_cols])
@@ -113,8 +125,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     names = list(names) if names else [f"p{q}" for q in probs]
     key = by if by else ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    counts = (base.where(F.col(value).isNotNull())
-                  .groupBy(*key, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
+    counts = materialize(base.where(F.col(value).isNotNull())
+                         .groupBy(*key, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
     ranked = running_totals(counts, ["_v"], ["_n"], key)
     totals = counts.groupBy(*key).agg(F.sum("_n").alias("_total"))
     joined = ranked.join(totals, _null_safe_on(ranked, totals, key), "inner").select(
@@ -146,8 +158,44 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     return grouped.select(*cols)
 
 
+def _count_ranges(counts: DataFrame, low: float, high: float) -> list[tuple[int, float, float]]:
+    """Weight, least and greatest value of each range between two values, in order."""
+    v = F.col("v")
+    # Halves keep the difference of very large values finite.
+    part = F.floor((v / 2 - low / 2) / (high / 2 - low / 2) * VALUE_RANGES) if high > low else F.lit(0)
+    rows = (counts.where((v >= low) & (v <= high)).groupBy(part.alias("part"))
+            .agg(F.sum("n").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect())
+    return [(r["n"], r["low"], r["high"]) for r in sorted(rows, key=lambda r: r["part"])]
+
+
+def counted_percentiles(counts: DataFrame, value: Column, weight: Column, probs: Sequence[float]) -> list:
+    """Exact, linearly interpolated percentiles of values that occur ``weight`` times.
+
+    Rows without a value or with no weight don't count; without any other row
+    the results are None. ``counts`` is read a few times, so store it first.
+    """
+    v = F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), value.cast("double")))
+    rows = counts.select(v.alias("v"), weight.cast("long").alias("n")).where("v is not null and n > 0")
+    total, low, high = rows.agg(F.sum("n"), F.min("v"), F.max("v")).first()
+    if total is None:
+        return [None] * len(probs)
+    places = [q * (total - 1) for q in probs]
+    found: dict[int, float] = {}
+    # Ranges still to be narrowed: rows before them, and the positions wanted in them.
+    todo = [(0, low, high, sorted({k for p in places for k in (math.floor(p), math.ceil(p))}))]
+    while todo:
+        before, low, high, wanted = todo.pop()
+        for n, least, greatest in _count_ranges(rows, low, high):
+            inside = [k for k in wanted if before <= k < before + n]
+            if inside and (least == greatest or inside == [before]):
+                found |= dict.fromkeys(inside, least)
+            elif inside:
+                todo.append((before, least, greatest, inside))
+            before += n
+    return [found[math.floor(p)] + (p - math.floor(p)) * (found[math.ceil(p)] - found[math.floor(p)]) for p in places]
+
+
 def exact_percentile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list:
     """Global exact, linearly interpolated percentiles as Python floats; None without values."""
-    names = [f"p{i}" for i in range(len(probs))]
-    row = exact_percentiles(df, value, probs, names=names).first()
-    return [row[c] for c in names] if row else [None] * len(probs)
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")))
+    return counted_percentiles(counts, F.col("v"), F.col("n"), probs)

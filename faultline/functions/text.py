@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 TYPE_SUFFIXES = (" Arızaları", " Ariza")
 
 
-def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs and newlines included.
+#: What the regular expression class ``\\s`` matches.
+WHITE_SPACE = " \t\n\v\f\r"
+
 
-    Spark's ``trim`` only removes blanks, so a regular expression is used.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+def strip_ws(c: Column | str) -> Column:
+    """Remove leading and trailing white space, tabs and newlines included."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def normalize_id(c: Column | str) -> Column:

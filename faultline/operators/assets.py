@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from faultline.functions.dates import days_between
 from faultline.functions.literals import ts_lit
 from faultline.functions.numbers import first_number
+from faultline.session import materialize
 
 # Types held by fewer master rows than this are folded into OTHER_TYPE.
 RARE_TYPE_MIN_ASSETS = 30
@@ -76,7 +77,8 @@ def asset_master(clean: DataFrame, register: DataFrame, end: dt.datetime,
         (F.col("fault_count") > 0).cast("int").alias("has_fault"),
         F.coalesce(F.col("customers"), F.lit(-1.0)).alias("customers"),
     )
-    return fold_rare(master, "asset_type", rare_min, other).select(*MASTER_COLUMNS)
+    # Read twice here, for the types' sizes and the rows, and by most later stages.
+    return fold_rare(materialize(master), "asset_type", rare_min, other).select(*MASTER_COLUMNS)
 
 
 def lifetimes(master: DataFrame, end: dt.datetime) -> DataFrame:

@@ -3,9 +3,11 @@
 Order matters and follows the monthly job: ids and parsing, the duration
 unit (decided on the whole table), completeness, temporal checks, the
 positive-duration rule, then the robust outlier rule on what is left.
-Global statistics (the unit median, the outlier median and MAD, the window
-end) are computed as exact distributed order statistics and returned to the
-driver as single numbers, which then enter later plans as literals.
+Every global number the rules need (the unit median, the outlier median and
+MAD, the observed window) follows from one small table, :func:`duration_counts`:
+rows counted by logged duration. Counts of two extracts add up, so the table can
+be kept and merged while extracts arrive. The numbers enter later plans as
+literals, and each later scan reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -13,14 +15,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.dates import days_between, midnight, minutes_between, parse_date_columns
+from faultline.functions.dates import days_between, evaluate_once, midnight, minutes_between, parse_mixed_dates
 from faultline.functions.numbers import parse_number
-from faultline.functions.stats import exact_percentile_values
+from faultline.functions.stats import counted_percentiles
 from faultline.functions.text import clean_asset_type, normalize_id, normalize_register_id
+from faultline.session import materialize
 
 # Median duration above which the export is taken to be in milliseconds.
 MS_UNIT_MEDIAN = 10000.0
@@ -54,34 +56,30 @@ def parse_fault_log(raw: DataFrame) -> DataFrame:
     def opt(name: str, dtype: str = "string") -> Column:
         return F.col(name) if name in cols else F.lit(None).cast(dtype)
 
-    dates = {"installed_at": "installed_on", "started_at": "started_at", "ended_at": "ended_at",
-             "maintenance_first_at": "maintenance_first_on",
-             "maintenance_last_at": "maintenance_last_on"}
-    text = raw.select(
-        F.col("record_no"),
-        normalize_id("cbs_id").alias("asset_id"),
-        clean_asset_type("asset_type").alias("asset_type"),
-        *[opt(src).alias(f"_raw_{out}") for out, src in dates.items()],
-        parse_number("duration_raw").alias("duration_value"),
-        F.col("cause_code").alias("cause"),
-        opt("extracted_at", "timestamp_ntz").alias("extracted_at"),
-        *[opt(c, "double").alias(c) for c in ["coord_x", "coord_y"]],
-        *[opt(c).alias(c) for c in ["province", "district", "neighbourhood"]],
-        *[opt(c, "double").alias(c) for c in
-          ["customer_count", "urban_mv", "urban_lv", "suburban_mv", "suburban_lv",
-           "rural_mv", "rural_lv", "maintenance_count"]],
-        *[opt(c).alias(c) for c in ["maintenance_last_type", "brand", "component_voltage",
-                                    "voltage_level"]],
-        opt("kva_rating", "double").alias("kva_rating"),
+    return evaluate_once(
+        raw, [
+            F.col("record_no"),
+            F.col("cause_code").alias("cause"),
+            opt("extracted_at", "timestamp_ntz").alias("extracted_at"),
+            *[opt(c, "double").alias(c) for c in ["coord_x", "coord_y"]],
+            *[opt(c).alias(c) for c in ["province", "district", "neighbourhood"]],
+            *[opt(c, "double").alias(c) for c in
+              ["customer_count", "urban_mv", "urban_lv", "suburban_mv", "suburban_lv",
+               "rural_mv", "rural_lv", "maintenance_count"]],
+            parse_mixed_dates(opt("maintenance_first_on")).alias("maintenance_first_at"),
+            parse_mixed_dates(opt("maintenance_last_on")).alias("maintenance_last_at"),
+            *[opt(c).alias(c) for c in ["maintenance_last_type", "brand", "component_voltage",
+                                        "voltage_level"]],
+            opt("kva_rating", "double").alias("kva_rating"),
+        ],
+        # What the checks read several times a row.
+        asset_id=normalize_id("cbs_id"),
+        asset_type=clean_asset_type("asset_type"),
+        installed_at=parse_mixed_dates(opt("installed_on")),
+        started_at=parse_mixed_dates(opt("started_at")),
+        ended_at=parse_mixed_dates(opt("ended_at")),
+        duration_value=parse_number("duration_raw"),
     )
-    return parse_date_columns(text, {out: f"_raw_{out}" for out in dates}).drop(
-        *[f"_raw_{out}" for out in dates])
-
-
-def duration_unit_divisor(parsed: DataFrame) -> float:
-    """1 when durations are minutes; 60000 when the whole-table median says ms."""
-    (median,) = exact_percentile_values(parsed, "duration_value", [0.5])
-    return MS_PER_MINUTE if median is not None and median > MS_UNIT_MEDIAN else 1.0
 
 
 def with_minutes(parsed: DataFrame, divisor: float) -> DataFrame:
@@ -96,11 +94,11 @@ def complete_faults(with_min: DataFrame) -> DataFrame:
         & F.col("outage_minutes").isNotNull())
 
 
-def _temporal_flags() -> tuple[Column, Column, Column]:
+def _temporal_flags(minutes: Column | None = None) -> tuple[Column, Column, Column]:
+    minutes = F.col("outage_minutes") if minutes is None else minutes
     end_before = F.col("ended_at") < F.col("started_at")
     start_before_install = F.col("started_at") < F.col("installed_at")
-    mismatch = F.abs(minutes_between("started_at", "ended_at") - F.col("outage_minutes")) \
-        > F.lit(DURATION_TOLERANCE_MIN)
+    mismatch = F.abs(minutes_between("started_at", "ended_at") - minutes) > F.lit(DURATION_TOLERANCE_MIN)
     return end_before, start_before_install, mismatch
 
 
@@ -129,50 +127,93 @@ class OutlierRule:
         return math.exp(self.threshold) - 1.0
 
 
-def outlier_rule(positive: DataFrame) -> OutlierRule:
-    """Exact median and MAD of ln(1 + minutes) over the positive-duration rows."""
-    logged = positive.select(F.log1p("outage_minutes").alias("log_minutes"))
-    (med,) = exact_percentile_values(logged, "log_minutes", [0.5])
+#: The units a whole export can be in, as the name of its counts and the divisor to minutes.
+UNITS = {"min": 1.0, "ms": MS_PER_MINUTE}
+
+
+def duration_counts(parsed: DataFrame) -> DataFrame:
+    """Rows by logged duration, with those that are valid in either unit and their first and last start.
+
+    The unit is known only once all rows are counted, so both are followed.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for unit, divisor in UNITS.items():
+        minutes = F.col("duration_value") / F.lit(divisor)
+        a, b, c = _temporal_flags(minutes)
+        valid = F.col("asset_id").isNotNull() & ~(a | b | c) & (minutes > 0)
+        start = F.when(valid, F.col("started_at"))
+        aggs += [F.count_if(valid).alias(f"valid_{unit}"), F.min(start).alias(f"first_{unit}"), F.max(start).alias(f"last_{unit}")]
+    return parsed.where(F.col("duration_value").isNotNull()).groupBy("duration_value").agg(*aggs)
+
+
+def merge_duration_counts(counts: DataFrame) -> DataFrame:
+    """One row a duration from the counts of several extracts."""
+    aggs = [F.sum("rows").alias("rows")]
+    for unit in UNITS:
+        aggs += [F.sum(f"valid_{unit}").alias(f"valid_{unit}"), F.min(f"first_{unit}").alias(f"first_{unit}"),
+                 F.max(f"last_{unit}").alias(f"last_{unit}")]
+    return counts.groupBy("duration_value").agg(*aggs)
+
+
+@dataclass
+class CleaningLimits:
+    """The numbers that decide what is clean, and the window that clean faults span."""
+    divisor: float
+    rule: OutlierRule
+    window: ObservationWindow
+
+
+def cleaning_limits(counts: DataFrame) -> CleaningLimits:
+    """Read the limits off stored :func:`duration_counts`.
+
+    Durations are in milliseconds when their median over all rows is too large
+    for minutes. The outlier rule is the exact median and MAD of ln(1 + minutes)
+    over the valid rows.
+    """
+    (median,) = counted_percentiles(counts, F.col("duration_value"), F.col("rows"), [0.5])
+    unit = "ms" if median is not None and median > MS_UNIT_MEDIAN else "min"
+    logged = F.log1p(F.col("duration_value") / F.lit(UNITS[unit]))
+    valid = F.col(f"valid_{unit}")
+    (med,) = counted_percentiles(counts, logged, valid, [0.5])
     if med is None:
-        return OutlierRule(float("nan"), MAD_FLOOR, float("inf"))
-    dev = logged.select(F.abs(F.col("log_minutes") - F.lit(med)).alias("dev"))
-    (mad,) = exact_percentile_values(dev, "dev", [0.5])
-    mad = mad if mad else MAD_FLOOR
-    return OutlierRule(med, mad, med + OUTLIER_MADS * MAD_SCALE * mad)
+        return CleaningLimits(UNITS[unit], OutlierRule(float("nan"), MAD_FLOOR, float("inf")), ObservationWindow(None, None))
+    (mad,) = counted_percentiles(counts, F.abs(logged - F.lit(med)), valid, [0.5])
+    mad = mad or MAD_FLOOR
+    rule = OutlierRule(med, mad, med + OUTLIER_MADS * MAD_SCALE * mad)
+    span = counts.where((valid > 0) & (logged <= F.lit(rule.threshold))).agg(F.min(f"first_{unit}"), F.max(f"last_{unit}")).first()
+    return CleaningLimits(UNITS[unit], rule, ObservationWindow(*span))
 
 
 @dataclass
 class FaultCleaning:
     """All stages of fault cleaning, as lazy DataFrames plus the scalars used."""
     parsed: DataFrame
-    divisor: float
+    limits: CleaningLimits
     complete: DataFrame
     rejects: DataFrame
     positive: DataFrame
-    rule: OutlierRule
     outliers: DataFrame
     clean: DataFrame
 
+    @property
+    def rule(self) -> OutlierRule:
+        return self.limits.rule
 
-def clean_fault_log(raw: DataFrame, persist: bool = True) -> FaultCleaning:
-    """Run the cleaning chain.
 
-    The parsed rows feed three exact order statistics and every later stage,
-    so they are persisted (memory, spilling to disk) unless ``persist`` is
-    false; identical plans share one cache entry.
-    """
-    parsed = parse_fault_log(raw)
-    if persist:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    divisor = duration_unit_divisor(parsed)
-    complete = complete_faults(with_minutes(parsed, divisor))
-    rejects = temporal_rejects(complete)
+def clean_with_limits(parsed: DataFrame, limits: CleaningLimits) -> FaultCleaning:
+    """Apply known limits to parsed rows."""
+    complete = complete_faults(with_minutes(parsed, limits.divisor))
     positive = temporal_valid(complete).where(F.col("outage_minutes") > 0)
-    rule = outlier_rule(positive)
     log_minutes = F.log1p("outage_minutes")
-    outliers = positive.where(log_minutes > F.lit(rule.threshold))
-    clean = positive.where(log_minutes <= F.lit(rule.threshold))
-    return FaultCleaning(parsed, divisor, complete, rejects, positive, rule, outliers, clean)
+    return FaultCleaning(parsed, limits, complete, temporal_rejects(complete), positive,
+                         positive.where(log_minutes > F.lit(limits.rule.threshold)),
+                         positive.where(log_minutes <= F.lit(limits.rule.threshold)))
+
+
+def clean_fault_log(raw: DataFrame) -> FaultCleaning:
+    """Run the cleaning chain: one scan for the limits, then lazy frames that apply them."""
+    parsed = parse_fault_log(raw)
+    return clean_with_limits(parsed, cleaning_limits(materialize(duration_counts(parsed))))
 
 
 def clean_asset_register(raw: DataFrame) -> DataFrame:
@@ -181,20 +222,20 @@ def clean_asset_register(raw: DataFrame) -> DataFrame:
     Rows with no id (NULL, empty or the text 'nan') or no readable install
     date are dropped; repeats are kept.
     """
-    dates = {"installed_at": "installed_on", "maintenance_first_at": "maintenance_first_on",
-             "maintenance_last_at": "maintenance_last_on"}
-    parsed = parse_date_columns(raw, dates)
-    out = parsed.select(
-        normalize_register_id("cbs_id").alias("asset_id"),
-        clean_asset_type("asset_type").alias("asset_type"),
-        "installed_at", F.col("maintenance_count"), "maintenance_first_at", "maintenance_last_at",
-        F.col("maintenance_last_type"), F.col("maintenance_types"),
-        F.col("days_since_maintenance"), F.col("brand"),
-        F.col("component_voltage").alias("voltage"),
-        F.col("voltage_level").alias("voltage_class"),
-        F.col("kva_rating").alias("kva"),
-    )
-    return out.where(F.col("asset_id").isNotNull() & F.col("installed_at").isNotNull())
+    out = evaluate_once(
+        raw, [
+            clean_asset_type("asset_type").alias("asset_type"),
+            "maintenance_count",
+            parse_mixed_dates("maintenance_first_on").alias("maintenance_first_at"),
+            parse_mixed_dates("maintenance_last_on").alias("maintenance_last_at"),
+            "maintenance_last_type", "maintenance_types", "days_since_maintenance", "brand",
+            F.col("component_voltage").alias("voltage"), F.col("voltage_level").alias("voltage_class"),
+            F.col("kva_rating").alias("kva"),
+        ],
+        asset_id=normalize_register_id("cbs_id"), installed_at=parse_mixed_dates("installed_on"))
+    return out.where(F.col("asset_id").isNotNull() & F.col("installed_at").isNotNull()).select(
+        "asset_id", "asset_type", "installed_at", "maintenance_count", "maintenance_first_at", "maintenance_last_at",
+        "maintenance_last_type", "maintenance_types", "days_since_maintenance", "brand", "voltage", "voltage_class", "kva")
 
 
 @dataclass
@@ -223,11 +264,6 @@ class ObservationWindow:
         return self.span_years is not None and self.span_years >= 2.0
 
 
-def observation_window(clean: DataFrame) -> ObservationWindow:
-    row = clean.agg(F.min("started_at").alias("a"), F.max("started_at").alias("b")).first()
-    return ObservationWindow(row["a"], row["b"])
-
-
 def observation_window_frame(clean: DataFrame) -> DataFrame:
     """The window as a one-row DataFrame computed on the cluster."""
     agg = clean.agg(F.min("started_at").alias("first_start"), F.max("started_at").alias("last_start"))

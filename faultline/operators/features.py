@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from faultline.functions.dates import days_between
 from faultline.functions.literals import midnight_of, ts_lit
 from faultline.functions.stats import exact_percentile_values
+from faultline.session import materialize
 
 CHRONIC_WINDOW_DAYS = 365
 DECAY_RATE = 0.01
@@ -210,8 +211,8 @@ def point_in_time_snapshot(master: DataFrame, clean: DataFrame, end: dt.datetime
         F.when(F.col("faults") >= 2, F.col("gap_days") / (F.col("faults") - 1)).alias("_mtbf"))
     future = (clean.where((F.col("started_at") > cut_l) & (F.col("started_at") <= horizon_l))
               .select("asset_id").distinct().withColumn("_hit", F.lit(1)))
-    j = (assets.join(past_stats, "asset_id", "left").join(gaps, "asset_id", "left")
-         .join(future, "asset_id", "left"))
+    j = materialize(assets.join(past_stats, "asset_id", "left").join(gaps, "asset_id", "left")
+                    .join(future, "asset_id", "left"))
     age = days_between("installed_at", cut_l)
     (fill,) = exact_percentile_values(j, "_mtbf", [0.5])
     return j.select(

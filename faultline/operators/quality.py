@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.functions.dates import parse_date_columns
+from faultline.functions.dates import parse_mixed_dates
 from faultline.functions.literals import ts_lit
 
 TYPE_NAMES = {"timestamp_ntz": "timestamp"}
@@ -95,8 +95,7 @@ def check_date_range(raw: DataFrame, columns: Sequence[str],
                      min_date: dt.datetime = dt.datetime(1950, 1, 1),
                      max_date: dt.datetime = dt.datetime(2030, 12, 31)) -> DataFrame:
     present = [c for c in columns if c in raw.columns]
-    parsed = parse_date_columns(raw.select(*present),
-                                {f"_p{i}": c for i, c in enumerate(present)})
+    parsed = raw.select(*present, *[parse_mixed_dates(c).alias(f"_p{i}") for i, c in enumerate(present)])
     aggs = []
     for i, c in enumerate(present):
         p = F.col(f"_p{i}")

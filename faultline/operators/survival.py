@@ -1,11 +1,10 @@
-"""Survival models fitted by Newton steps over distributed aggregates.
-
-Cox: lifetimes are whole days clipped at 60 years, so each Newton step
-aggregates the data by duration (at most ~22k groups whatever the fleet
-size); the driver forms the Efron risk-set sums from that small table.
-Weibull AFT: each step is one aggregation of the gradient and Hessian of
-the log-likelihood over all rows. Only vectors and matrices sized by the
-covariate count reach the driver.
+"""Survival models fitted by Newton steps over distributed sums.
+
+Cox: lifetimes are whole days clipped at 60 years, so a step needs sums for at
+most ~22k durations whatever the fleet size. Tied deaths follow Efron; the sum
+over a duration's tied deaths has a closed form, so their number doesn't matter.
+Weibull AFT: each step is one sum of the gradient and Hessian of the
+log-likelihood over all rows.
 """
 
 from __future__ import annotations
@@ -15,9 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.batches import matrix, row_sums
 from faultline.operators.evaluation import concordance
 from faultline.session import materialize
 from faultline.operators.selection import standardize
@@ -49,60 +50,87 @@ def _linear(cols: Sequence[str], beta: np.ndarray):
     return expr
 
 
-def _cox_step_table(df: DataFrame, cols: Sequence[str], beta: np.ndarray,
-                    duration: str, event: str) -> tuple:
+def _duration_sums(data: DataFrame, cols: Sequence[str], beta: np.ndarray, duration: str, event: str) -> np.ndarray:
+    """By falling duration: its days, then over its rows the sums of w, wx, and over its deaths 1, w, x, wx."""
+    p = len(cols)
+    names = [f"s{i}" for i in range(3 * p + 3)]
+
+    def add(batches):
+        for batch in batches:
+            x = matrix(batch, cols)
+            days, at = np.unique(matrix(batch, [duration])[:, 0], return_inverse=True)
+            w = np.exp(x @ beta)[:, None]
+            died = matrix(batch, [event]) == 1
+            terms = np.hstack([w, w * x, died, died * w, died * x, died * w * x])
+            sums = np.zeros((len(days), terms.shape[1]))
+            np.add.at(sums, at, terms)
+            yield pa.RecordBatch.from_arrays([pa.array(days), *[pa.array(c) for c in sums.T]], ["t", *names])
+
+    parts = data.mapInArrow(add, ", ".join(f"{c} double" for c in ["t", *names]))
+    rows = parts.groupBy("t").agg(*[F.sum(c).alias(c) for c in names]).toPandas().to_numpy(float)
+    return rows[np.argsort(-rows[:, 0])]
+
+
+def _tied_sums(ratio: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums over k = 0 .. deaths - 1 of log(ratio - k), 1 / (ratio - k) and 1 / (ratio - k)^2.
+
+    They are differences of the log-gamma function and its derivatives at
+    ``a`` and ``b``: the first twelve terms from ``b`` on are added one by one, the
+    rest follows from the functions' expansions for large arguments.
+    """
+    a, b = ratio + 1, ratio - deaths + 1
+    logs = inverse = squares = np.zeros(len(a))
+    for k in range(12):
+        left = k < deaths
+        z = b + k
+        logs = logs + np.where(left, np.log(z), 0)
+        inverse = inverse + np.where(left, 1 / z, 0)
+        squares = squares + np.where(left, 1 / z**2, 0)
+    b = np.minimum(b + 12, a)
+    gap = a - b
+    log_ratio = np.log1p(gap / b)
+    logs = logs + (b - 0.5) * log_ratio + gap * (np.log(a) - 1) + (1 / a - 1 / b) / 12 - (1 / a**3 - 1 / b**3) / 360
+    inverse = inverse + log_ratio + gap / (2 * a * b) - (1 / a**2 - 1 / b**2) / 12 + (1 / a**4 - 1 / b**4) / 120
+    squares = squares + gap / (a * b) - (1 / a**2 - 1 / b**2) / 2 - (1 / a**3 - 1 / b**3) / 6 + (1 / a**5 - 1 / b**5) / 30
+    return logs, inverse, squares
+
+
+def _efron(data: DataFrame, cols: Sequence[str], beta: np.ndarray, duration: str, event: str, n: int, l2: float):
+    """Penalised Efron log-likelihood, gradient and Hessian.
+
+    At a duration with risk sums r0, r1 and sums d0, d1 of its tied deaths, the
+    k-th death sees r - k/d of those; that is linear in 1 / (r0 - k/d d0).
+    """
     p = len(cols)
-    w = F.exp(_linear(cols, beta))
-    ev = F.col(event) == 1
-    aggs = [F.sum(w).alias("s0"), F.count_if(ev).alias("d"),
-            F.sum(F.when(ev, w)).alias("d0")]
-    for i, c in enumerate(cols):
-        aggs += [F.sum(w * F.col(c)).alias(f"s1_{i}"), F.sum(F.when(ev, F.col(c))).alias(f"e1_{i}"),
-                 F.sum(F.when(ev, w * F.col(c))).alias(f"d1_{i}")]
-        for j in range(i, p):
-            aggs += [F.sum(w * F.col(c) * F.col(cols[j])).alias(f"s2_{i}_{j}"),
-                     F.sum(F.when(ev, w * F.col(c) * F.col(cols[j]))).alias(f"d2_{i}_{j}")]
-    rows = df.groupBy(F.col(duration).alias("t")).agg(*aggs).orderBy(F.col("t").desc()).collect()
-    return rows
-
-
-def _efron(rows, p: int, beta: np.ndarray, n: int, l2: float):
-    """Penalised Efron log-likelihood, gradient and Hessian from per-duration sums."""
-    r0 = 0.0
-    r1 = np.zeros(p)
-    r2 = np.zeros((p, p))
-    ll, grad, hess = 0.0, np.zeros(p), np.zeros((p, p))
-    for r in rows:  # durations in descending order: running sums are risk sets
-        r0 += r["s0"] or 0.0
-        s1 = np.array([r[f"s1_{i}"] or 0.0 for i in range(p)])
-        s2 = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                s2[i, j] = s2[j, i] = r[f"s2_{i}_{j}"] or 0.0
-        r1 += s1
-        r2 += s2
-        d = r["d"]
-        if not d:
-            continue
-        d0 = r["d0"] or 0.0
-        e1 = np.array([r[f"e1_{i}"] or 0.0 for i in range(p)])
-        d1 = np.array([r[f"d1_{i}"] or 0.0 for i in range(p)])
-        d2 = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                d2[i, j] = d2[j, i] = r[f"d2_{i}_{j}"] or 0.0
-        frac = np.arange(d) / d
-        phi = r0 - frac * d0
-        ll += float(e1 @ beta) - float(np.log(phi).sum())
-        num1 = r1[None, :] - frac[:, None] * d1[None, :]
-        grad += e1 - (num1 / phi[:, None]).sum(axis=0)
-        num2 = r2[None, :, :] - frac[:, None, None] * d2[None, :, :]
-        hess -= (num2 / phi[:, None, None]).sum(axis=0) \
-            - np.einsum("li,lj->ij", num1 / phi[:, None], num1 / phi[:, None])
-    ll -= n * l2 * 0.5 * float(beta @ beta)
-    grad -= n * l2 * beta
-    hess -= n * l2 * np.eye(p)
-    return ll, grad, hess
+    rows = _duration_sums(data, cols, beta, duration, event)
+    days, (s0, s1, dead, d0, e1, d1) = rows[:, 0], np.split(rows[:, 1:], np.cumsum([1, p, 1, 1, p]), axis=1)
+    r0, r1 = s0.cumsum()[:, None], s1.cumsum(axis=0)
+    held = dead[:, 0] > 0
+    days, r0, r1, dead, d0, e1, d1 = (v[held] for v in (days, r0, r1, dead, d0, e1, d1))
+    scale = (dead / d0)[:, 0]
+    logs, one, two = _tied_sums(np.maximum(r0[:, 0] * scale, dead[:, 0]), dead[:, 0])
+    one, two = one * scale, two * scale**2
+    mean = d1 / d0
+    rest = r1 - r0 * mean
+    ll = float((e1 @ beta).sum() - (logs - dead[:, 0] * np.log(scale)).sum())
+    gradient = (e1 - rest * one[:, None] - dead * mean).sum(axis=0)
+    hessian = np.einsum("ti,tj,t->ij", rest, rest, two) + np.einsum("ti,tj,t->ij", mean, mean, dead[:, 0])
+    mixed = np.einsum("ti,tj,t->ij", rest, mean, one)
+    hessian += mixed + mixed.T
+    # Second moments of the risk sets: each row counts at all earlier deaths, so one more pass sums them.
+    order = np.argsort(days)
+    at, earlier = days[order], np.r_[0, one[order].cumsum()]
+    tied = (dead[:, 0] / d0[:, 0] - r0[:, 0] / d0[:, 0] * one)[order]
+
+    def moments(m: np.ndarray) -> np.ndarray:
+        x, t, died = m[:, :p], m[:, p], m[:, p + 1] == 1
+        weight = earlier[np.searchsorted(at, t, "right")]
+        weight[died] += tied[np.searchsorted(at, t[died])]
+        return ((x * (np.exp(x @ beta) * weight)[:, None]).T @ x).ravel()
+
+    if len(at):
+        hessian -= row_sums(data, [*cols, duration, event], moments).reshape(p, p)
+    return ll - n * l2 * 0.5 * float(beta @ beta), gradient - n * l2 * beta, hessian - n * l2 * np.eye(p)
 
 
 def fit_cox(df: DataFrame, cols: Sequence[str], duration: str = "duration_days",
@@ -114,27 +142,26 @@ def fit_cox(df: DataFrame, cols: Sequence[str], duration: str = "duration_days",
     data = materialize(df.select(*cols, duration, event))
     n = data.count()
     beta = np.zeros(p)
-    rows = _cox_step_table(data, cols, beta, duration, event)
-    ll, grad, hess = _efron(rows, p, beta, n, l2)
+    if not p:
+        return CoxFit(cols, beta, beta, 0.0, 0)
+
+    def at(b: np.ndarray):
+        return _efron(data, cols, b, duration, event, n, l2)
+
+    ll, grad, hess = at(beta)
     it = 0
     for it in range(1, max_iter + 1):
         step = np.linalg.solve(-hess, grad)
-        if not p or np.max(np.abs(step)) < tol:
-            break
         scale = 1.0
         for _ in range(12):
-            cand = beta + scale * step
-            c_rows = _cox_step_table(data, cols, cand, duration, event)
-            c_ll, c_grad, c_hess = _efron(c_rows, p, cand, n, l2)
+            c_ll, c_grad, c_hess = at(beta + scale * step)
             if c_ll >= ll - 1e-10 * max(1.0, abs(ll)):
                 break
             scale /= 2
-        improved = c_ll - ll
-        beta, ll, grad, hess = cand, c_ll, c_grad, c_hess
-        if np.max(np.abs(scale * step)) < tol or abs(improved) < 1e-12 * max(1.0, abs(ll)):
+        beta, ll, grad, hess = beta + scale * step, c_ll, c_grad, c_hess
+        if np.max(np.abs(scale * step)) < tol:
             break
-    se = np.sqrt(np.diag(np.linalg.inv(-hess))) if p else np.zeros(0)
-    return CoxFit(cols, beta, se, ll, it)
+    return CoxFit(cols, beta, np.sqrt(np.diag(np.linalg.inv(-hess))), ll, it)
 
 
 def cox_model(df: DataFrame, covariates: Sequence[str], spark: SparkSession,
@@ -161,29 +188,25 @@ class WeibullFit:
         return 1.0 / self.sigma
 
 
-def _weibull_terms(cols: Sequence[str], theta: np.ndarray, duration: str, event: str):
-    p = len(cols)
-    mu = F.lit(float(theta[0])) + _linear(cols, theta[1:p + 1])
-    s = float(theta[p + 1])
-    sigma = math.exp(s)
-    z = (F.log(F.col(duration).cast("double")) - mu) / F.lit(sigma)
-    ez = F.exp(z)
-    dlt = F.col(event).cast("double")
-    ll = dlt * (F.lit(-s) + z) - ez
-    g_mu = (ez - dlt) / F.lit(sigma)
-    g_s = -dlt + z * (ez - dlt)
-    h_mumu = -ez / F.lit(sigma * sigma)
-    h_mus = -(ez * (z + 1) - dlt) / F.lit(sigma)
-    h_ss = -z * (ez - dlt) - z * z * ez
-    xs = [F.lit(1.0)] + [F.col(c) for c in cols]
-    aggs = [F.sum(ll).alias("ll")]
-    for i, xi in enumerate(xs):
-        aggs.append(F.sum(g_mu * xi).alias(f"g{i}"))
-        aggs.append(F.sum(h_mus * xi).alias(f"hs{i}"))
-        for j in range(i, len(xs)):
-            aggs.append(F.sum(h_mumu * xi * xs[j]).alias(f"h{i}_{j}"))
-    aggs += [F.sum(g_s).alias("gs"), F.sum(h_ss).alias("hss")]
-    return aggs
+def _weibull_terms(theta: np.ndarray):
+    """Log-likelihood, gradient and Hessian of a matrix of covariates, durations and events."""
+    p = len(theta) - 2
+    sigma = math.exp(theta[-1])
+
+    def terms(m: np.ndarray) -> np.ndarray:
+        x = np.column_stack([np.ones(len(m)), m[:, :p]])
+        died = m[:, p + 1]
+        z = (np.log(m[:, p]) - x @ theta[:-1]) / sigma
+        with np.errstate(over="ignore", invalid="ignore"):
+            ez = np.exp(z)
+            hessian = np.zeros((p + 2, p + 2))
+            hessian[:-1, :-1] = -(x * ez[:, None]).T @ x / sigma**2
+            hessian[:-1, -1] = hessian[-1, :-1] = -x.T @ (ez * (z + 1) - died) / sigma
+            hessian[-1, -1] = (-z * (ez - died) - z * z * ez).sum()
+            gradient = [*(x.T @ (ez - died) / sigma), (z * (ez - died) - died).sum()]
+            return np.r_[(died * (z - theta[-1]) - ez).sum(), gradient, hessian.ravel()]
+
+    return terms
 
 
 def fit_weibull(df: DataFrame, cols: Sequence[str], duration: str = "duration_days",
@@ -203,18 +226,10 @@ def fit_weibull(df: DataFrame, cols: Sequence[str], duration: str = "duration_da
     pen[1:p + 1] = n * l2
 
     def evaluate(th):
-        row = data.agg(*_weibull_terms(cols, th, duration, event)).first()
-        g = np.zeros(k)
-        h = np.zeros((k, k))
-        for i in range(p + 1):
-            g[i] = row[f"g{i}"]
-            h[i, k - 1] = h[k - 1, i] = row[f"hs{i}"]
-            for j in range(i, p + 1):
-                h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-        g[k - 1] = row["gs"]
-        h[k - 1, k - 1] = row["hss"]
+        sums = row_sums(data, [*cols, duration, event], _weibull_terms(th))
+        ll, g, h = sums[0], sums[1:k + 1], sums[k + 1:].reshape(k, k)
         beta = th[1:p + 1]
-        ll = row["ll"] - n * l2 * 0.5 * float(beta @ beta)
+        ll = ll - n * l2 * 0.5 * float(beta @ beta)
         g = g - pen * th
         h = h - np.diag(pen)
         return ll, g, h

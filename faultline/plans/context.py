@@ -3,9 +3,10 @@
 ``Pipeline`` builds every stage lazily: a stage is a DataFrame plan, and
 nothing runs until an action. The few global numbers the stages depend on
 (the duration unit, the outlier threshold, the window end) are computed
-once per instance as exact distributed statistics and enter later plans as
-literals, which lets Catalyst fold them and push the resulting date
-filters down to the scan.
+once per instance from a table of counted durations and enter later plans as
+literals. Fault rows are parsed anew by each scan, from only the columns it
+needs; the small tables of one row an asset that many stages read are written
+once to the shared work folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +69,7 @@ class Pipeline:
 
     @cached_property
     def window(self) -> C.ObservationWindow:
-        w = C.observation_window(self.clean_full)
+        w = self.cleaning.limits.window
         if self.require_window and not w.passes:
             raise C.WindowTooShort(
                 f"clean faults span {w.span_years} years; at least 2 are required")
@@ -88,9 +88,7 @@ class Pipeline:
     # assets and features ------------------------------------------------
     @cached_property
     def master(self) -> DataFrame:
-        # Read by nearly every later stage, so kept (memory, spilling to disk).
-        return A.asset_master(self.clean_full, self.register, self.end, self.rare_type_min) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return A.asset_master(self.clean_full, self.register, self.end, self.rare_type_min)
 
     @cached_property
     def survival_base(self) -> DataFrame:
@@ -98,7 +96,7 @@ class Pipeline:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return FE.fault_activity(self.clean_full, self.end).persist(StorageLevel.MEMORY_AND_DISK)
+        return FE.fault_activity(self.clean_full, self.end)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -110,8 +108,7 @@ class Pipeline:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return A.extract_ratings(self.master, self.clean_full, self.register) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return A.extract_ratings(self.master, self.clean_full, self.register)
 
     @cached_property
     def trend(self) -> DataFrame:

@@ -52,13 +52,13 @@ def test_numbers(spark):
 
 
 @pytest.mark.parametrize("values", [[5.0], [1.0, 2.0], [60.0, 60.0, 60.0, 61.0],
-                                    [3.0, 1.0, 2.0, 2.0, 9.0, 7.5, 7.5]])
+                                    [3.0, 1.0, 2.0, 2.0, 9.0, 7.5, 7.5], [-1e308, 1e308, 0.1, 0.1 + 1e-12, 0.3]])
 def test_exact_percentiles_match_numpy(spark, values):
     import numpy as np
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     probs = [0.0, 0.4, 0.5, 0.7, 0.9, 1.0]
     want = [float(np.quantile(values, q)) for q in probs]
-    assert exact_percentile_values(df, "x", probs, accuracy=100, band_limit=2) == pytest.approx(want)
+    assert exact_percentile_values(df, "x", probs) == pytest.approx(want)
     row = exact_percentiles(df, "x", probs).first()
     assert list(row) == pytest.approx(want)
 
