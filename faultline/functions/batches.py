@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from faultline.functions.text import quoted
+
 
 def matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The named columns of a batch as doubles; NULL is NaN."""
@@ -35,4 +37,4 @@ def row_sums(data: DataFrame, columns: Sequence[str], terms: Callable[[np.ndarra
         if total is not None:
             yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
-    return sum(np.frombuffer(r["total"]) for r in data.select(*columns).mapInArrow(add, "total binary").collect())
+    return sum(np.frombuffer(r["total"]) for r in data.select(*map(quoted, columns)).mapInArrow(add, "total binary").collect())

@@ -37,3 +37,8 @@ def clean_asset_type(c: Column | str) -> Column:
     for suffix in TYPE_SUFFIXES:
         v = F.replace(v, F.lit(suffix), F.lit(""))
     return strip_ws(v)
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.dates import days_between
 from faultline.functions.literals import midnight_of, ts_lit
-from faultline.functions.stats import exact_percentile_values
+from faultline.functions.stats import exact_percentiles
 from faultline.session import materialize
 
 CHRONIC_WINDOW_DAYS = 365
@@ -127,38 +128,43 @@ def chronic_list(report: DataFrame) -> DataFrame:
             .select("asset_id", "chronic_level", "faults_last_365d", "p_4", "dominant_cause"))
 
 
-def floored_gaps(clean: DataFrame, key: str = "asset_id", ts: str = "started_at") -> DataFrame:
-    """Per key: number of rows and the sum of whole-day gaps between consecutive times.
+def gaps_until(clean: DataFrame, cutoffs: Sequence[Column], key: str = "asset_id", ts: str = "started_at") -> DataFrame:
+    """Per key and cut-off ``i``: ``faults_i`` and ``gap_days_i``, the whole-day gaps between them, up to
+    the cut-off; the latest time ``last_i`` until then and the first one after it, ``next_i``.
 
     Consecutive rows are found in a global sort by (key, time), range-split
     across tasks so one busy asset does not land in a single task; the gap
     that crosses a task boundary is repaired from each task's first and
-    last time.
+    last time. All cut-offs share one scan.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
-    base = clean.select(F.col(key).alias("_k"), micros.alias("_t"))
     n = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = base.repartitionByRange(n, "_k", "_t").withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", "_k").orderBy("_t")
-    day = F.lit(86_400_000_000)
-    local = ranged.select("_pid", "_k", "_t",
-                          F.floor((F.col("_t") - F.lag("_t").over(w)) / day).alias("_gap"))
-    inner = local.groupBy("_pid", "_k").agg(
-        F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum("_gap"), F.lit(0)).alias("_gaps"),
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    bw = Window.partitionBy("_k").orderBy("_pid")
-    stitched = inner.select(
-        "_k", "_rows", "_gaps",
-        F.coalesce(F.floor((F.col("_first") - F.lag("_last").over(bw)) / day), F.lit(0)).alias("_bridge"))
-    return stitched.groupBy(F.col("_k").alias(key)).agg(
-        F.sum("_rows").alias("faults"), (F.sum("_gaps") + F.sum("_bridge")).alias("gap_days"))
+    ranged = (clean.select(F.col(key).alias("_k"), F.col(ts).alias("_t"))
+              .repartitionByRange(n, "_k", "_t").withColumn("_pid", F.spark_partition_id()))
+    before = F.lag("_t").over(Window.partitionBy("_pid", "_k").orderBy("_t"))
+    t, gap = F.col("_t"), F.col("_gap")
+    aggs = [F.min(t).alias("_first"), F.max(t).alias("_last")]
+    for i, cut in enumerate(cutoffs):
+        aggs += [F.count_if(t <= cut).alias(f"faults_{i}"), F.coalesce(F.sum(F.when(t <= cut, gap)), F.lit(0)).alias(f"gap_days_{i}"),
+                 F.max(F.when(t <= cut, t)).alias(f"last_{i}"), F.min(F.when(t > cut, t)).alias(f"next_{i}")]
+    inner = ranged.withColumn("_gap", days_between(before, t)).groupBy("_pid", "_k").agg(*aggs)
+    bridge = F.coalesce(days_between(F.lag("_last").over(Window.partitionBy("_k").orderBy("_pid")), F.col("_first")), F.lit(0))
+    whole = []
+    for i, cut in enumerate(cutoffs):
+        whole += [F.sum(f"faults_{i}").alias(f"faults_{i}"),
+                  F.sum(F.col(f"gap_days_{i}") + F.when(F.col("_first") <= cut, F.col("_bridge")).otherwise(0)).alias(f"gap_days_{i}"),
+                  F.max(f"last_{i}").alias(f"last_{i}"), F.min(f"next_{i}").alias(f"next_{i}")]
+    return inner.withColumn("_bridge", bridge).groupBy(F.col("_k").alias(key)).agg(*whole)
+
+
+def mean_gap(i: int = 0) -> Column:
+    """Mean whole-day gap between the faults that :func:`gaps_until` counted; NULL under two."""
+    faults = F.col(f"faults_{i}")
+    return F.when(faults >= 2, F.col(f"gap_days_{i}") / (faults - 1))
 
 
 def mtbf(clean: DataFrame) -> DataFrame:
-    g = floored_gaps(clean)
-    return g.select("asset_id", "faults",
-                    F.when(F.col("faults") >= 2, F.col("gap_days") / (F.col("faults") - 1))
-                    .alias("mtbf_days"))
+    return gaps_until(clean, [F.lit("9999-12-31").cast("timestamp_ntz")]).select(
+        "asset_id", F.col("faults_0").alias("faults"), mean_gap().alias("mtbf_days"))
 
 
 def cause_history(clean: DataFrame, sep: str = ", ") -> DataFrame:
@@ -193,33 +199,33 @@ SNAPSHOT_LEAD_DAYS = 180
 SNAPSHOT_WINDOW_DAYS = 365
 
 
-def point_in_time_snapshot(master: DataFrame, clean: DataFrame, end: dt.datetime,
-                           lead_days: int = SNAPSHOT_LEAD_DAYS,
-                           window_days: int = SNAPSHOT_WINDOW_DAYS) -> DataFrame:
-    """Features as of T = END0 − lead_days and a label for faults in (T, T + window].
+def snapshots(master: DataFrame, clean: DataFrame, cutoffs: Sequence[dt.datetime],
+              window_days: int = SNAPSHOT_WINDOW_DAYS) -> DataFrame:
+    """For every ``cutoff`` T, features as of T and a label for faults in (T, T + window].
 
-    Features only read faults at or before T, so later faults cannot leak in.
+    One row per asset installed by T. Features only read faults at or before T,
+    so later faults cannot leak in; a missing mean gap is filled with the median
+    of the same snapshot. All snapshots come from one scan of the faults.
     """
-    cut = midnight_of(end) - dt.timedelta(days=lead_days)
-    cut_l = ts_lit(cut)
-    horizon_l = ts_lit(cut + dt.timedelta(days=window_days))
-    assets = master.where(F.col("installed_at") <= cut_l).select("asset_id", "installed_at")
-    past = clean.where(F.col("started_at") <= cut_l)
-    past_stats = past.groupBy("asset_id").agg(F.max("started_at").alias("_last_past"))
-    gaps = floored_gaps(past).select(
-        "asset_id", F.col("faults").alias("past_faults"),
-        F.when(F.col("faults") >= 2, F.col("gap_days") / (F.col("faults") - 1)).alias("_mtbf"))
-    future = (clean.where((F.col("started_at") > cut_l) & (F.col("started_at") <= horizon_l))
-              .select("asset_id").distinct().withColumn("_hit", F.lit(1)))
-    j = materialize(assets.join(past_stats, "asset_id", "left").join(gaps, "asset_id", "left")
-                    .join(future, "asset_id", "left"))
-    age = days_between("installed_at", cut_l)
-    (fill,) = exact_percentile_values(j, "_mtbf", [0.5])
-    return j.select(
-        "asset_id", age.alias("age_days"),
-        F.coalesce(F.col("past_faults"), F.lit(0)).cast("bigint").alias("past_faults"),
-        F.coalesce(F.col("_mtbf"), F.lit(fill).cast("double")).alias("mtbf_days"),
-        F.coalesce(days_between("_last_past", cut_l), age).alias("recency_days"),
-        F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("label"),
-    )
+    cuts = [ts_lit(c) for c in cutoffs]
+    history = master.select("asset_id", "installed_at").join(gaps_until(clean, cuts), "asset_id", "left")
+    each = F.explode(F.array(*[
+        F.struct(c.alias("cutoff"), F.coalesce(F.col(f"faults_{i}"), F.lit(0)).cast("bigint").alias("past_faults"),
+                 mean_gap(i).alias("gap"), F.col(f"last_{i}").alias("last"), F.col(f"next_{i}").alias("next"))
+        for i, c in enumerate(cuts)]))
+    rows = history.select("asset_id", "installed_at", each.alias("s")).select("asset_id", "installed_at", "s.*")
+    rows = materialize(rows.where("installed_at <= cutoff"))
+    fill = exact_percentiles(rows, "gap", [0.5], by=["cutoff"], names=["fill"])
+    age = days_between("installed_at", "cutoff")
+    hit = F.col("next") <= F.col("cutoff") + F.make_dt_interval(F.lit(window_days))
+    return rows.join(F.broadcast(fill), "cutoff", "left").select(
+        "cutoff", "asset_id", age.alias("age_days"), "past_faults", F.coalesce("gap", "fill").alias("mtbf_days"),
+        F.coalesce(days_between("last", "cutoff"), age).alias("recency_days"),
+        F.coalesce(hit, F.lit(False)).cast("int").alias("label"))
 
+
+def point_in_time_snapshot(master: DataFrame, clean: DataFrame, end: dt.datetime,
+                           lead_days: int = SNAPSHOT_LEAD_DAYS,
+                           window_days: int = SNAPSHOT_WINDOW_DAYS) -> DataFrame:
+    """The snapshot as of END0 − ``lead_days``."""
+    return snapshots(master, clean, [midnight_of(end) - dt.timedelta(days=lead_days)], window_days).drop("cutoff")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.stats import exact_percentiles
+from faultline.functions.text import quoted
 
 # Numeric candidates for failure models, in report order.
 CANDIDATE_FEATURES = ["age_days", "fault_count", "faults_last_365d", "decay_index", "days_since_fault",
@@ -83,11 +84,11 @@ def long_features(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> Da
 
 def standardize(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
     """Centre and scale by the population standard deviation; constant columns become 0."""
-    row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                 *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    row = df.agg(*[F.avg(quoted(c)).alias(f"m{i}") for i, c in enumerate(cols)],
+                 *[F.stddev_pop(quoted(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
     stats = {c: (row[f"m{i}"] or 0.0, row[f"s{i}"] or 0.0) for i, c in enumerate(cols)}
     out = df.select(*[c for c in df.columns if c not in cols],
-                    *[((F.col(c) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0)).alias(c)
+                    *[((F.col(quoted(c)) - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0)).alias(c)
                       for c, (m, s) in stats.items()])
     return out, stats
 
@@ -116,21 +117,17 @@ def fold_rare_by_share(df: DataFrame, cols: Sequence[str], share: float = 0.02,
     return out
 
 
-def dummy_encode(df: DataFrame, cols: Sequence[str], sep: str = "_") -> tuple[DataFrame, list]:
+def dummy_encode(df: DataFrame, cols: Sequence[str], sep: str = "_", levels: dict[str, Sequence[str]] | None = None) -> tuple[DataFrame, list]:
     """One 0/1 double column per level, the first level in sort order left out; NULL is all zeros.
 
-    The level lists are the distinct values of each categorical column.
+    ``levels`` names the levels of a column; without it they are its distinct
+    values. Read new columns by :func:`quoted` names, as levels may hold dots.
     """
-    new_cols = []
-    out = df
+    new = {}
     for c in cols:
-        levels = sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect())
-        for lvl in levels[1:]:
-            name = f"{c}{sep}{lvl}"
-            out = out.withColumn(name, (F.col(c) == F.lit(lvl)).cast("double"))
-            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
-            new_cols.append(name)
-    return out, new_cols
+        found = (levels or {}).get(c) or [r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect()]
+        new |= {f"{c}{sep}{level}": F.coalesce((F.col(c) == F.lit(level)).cast("double"), F.lit(0.0)) for level in sorted(found)[1:]}
+    return df.select("*", *[column.alias(name) for name, column in new.items()]), list(new)
 
 
 def constant_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -196,8 +196,9 @@ def _weibull_terms(theta: np.ndarray):
     def terms(m: np.ndarray) -> np.ndarray:
         x = np.column_stack([np.ones(len(m)), m[:, :p]])
         died = m[:, p + 1]
-        z = (np.log(m[:, p]) - x @ theta[:-1]) / sigma
-        with np.errstate(over="ignore", invalid="ignore"):
+        # A step that is too long overflows; its likelihood is then refused.
+        with np.errstate(all="ignore"):
+            z = (np.log(m[:, p]) - x @ theta[:-1]) / sigma
             ez = np.exp(z)
             hessian = np.zeros((p + 2, p + 2))
             hessian[:-1, :-1] = -(x * ez[:, None]).T @ x / sigma**2

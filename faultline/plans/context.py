@@ -21,6 +21,7 @@ from faultline.functions.literals import midnight_of
 from faultline.operators import assets as A
 from faultline.operators import cleaning as C
 from faultline.operators import features as FE
+from faultline.session import materialize
 from faultline.sources.tables import read_table
 
 
@@ -123,6 +124,15 @@ class Pipeline:
                                         "days_since_fault", "log_customers", "stress"),
                    "asset_id", "left")
              .join(self.ratings.select("asset_id", "voltage_kv", "kva"), "asset_id", "left"))
-        return j.select("asset_id", "asset_type", "event", "duration_days",
-                        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                          for c in CANDIDATE_FEATURES])
+        return materialize(j.select("asset_id", "asset_type", "event", "duration_days",
+                                    *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                      for c in CANDIDATE_FEATURES]))
+
+    @cached_property
+    def model_table(self) -> DataFrame:
+        """Survival rows with every numeric feature (NULL as 0), stored once for all fits."""
+        j = (self.survival_base.join(self.features.drop("chronic_level"), "asset_id", "left")
+             .join(self.ratings.select("asset_id", "voltage_kv", "kva"), "asset_id", "left"))
+        numeric = [c for c, t in j.dtypes if t in ("bigint", "int", "double") and c not in ("event", "duration_days")]
+        return materialize(j.select("asset_id", "asset_type", "event", "duration_days",
+                                    *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric]))

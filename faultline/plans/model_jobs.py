@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.literals import ts_lit
+from faultline.functions.text import quoted
 from faultline.operators import evaluation as EV
+from faultline.operators import features as FE
 from faultline.operators import models as M
 from faultline.operators import risk as R
 from faultline.operators import selection as SEL
 from faultline.operators import survival as SV
+from faultline.operators.forest import forest_survival
 from faultline.plans.context import Pipeline
+from faultline.session import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +33,8 @@ CLASSIFIER_FEATURES = ["season_sin", "season_cos", "stress", "voltage_kv", "kva"
 FORCED_FEATURES = ["age_days", "voltage_kv", "maintenance_count", "days_since_fault", "fault_count",
                    "decay_index", "chronic_trend", "season_sin", "season_cos"]
 MIN_HORIZON_ROWS = 50
+# Features of the point-in-time snapshots.
+SNAPSHOT_FEATURES = ["age_days", "past_faults", "mtbf_days", "recency_days"]
 HORIZON_WEIGHTS = R.ENSEMBLE_WEIGHTS
 
 
@@ -48,47 +57,116 @@ def weibull_aft(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def _model_table(p: Pipeline) -> DataFrame:
-    """Survival rows with every numeric feature (NULL as 0)."""
-    feats = p.features.drop("chronic_level")
-    j = (p.survival_base.join(feats, "asset_id", "left")
-         .join(p.ratings.select("asset_id", "voltage_kv", "kva"), "asset_id", "left"))
-    numeric = [c for c, t in j.dtypes if t in ("bigint", "int", "double") and c not in ("event", "duration_days")]
-    return j.select("asset_id", "asset_type", "event", "duration_days",
-                    *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric])
-
-
 def horizon_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two boosted-tree classifiers per horizon; mean failure probability per asset."""
     p = Pipeline(spark, source_dir)
-    return _horizon_probabilities(p)[0]
+    fits = _horizon_fits(p)
+    _log_quality(p, fits)
+    return _horizon_probabilities(p, fits)
 
 
-def _horizon_probabilities(p: Pipeline, features=CLASSIFIER_FEATURES):
-    table = _model_table(p)
-    split = EV.stratified_split(EV.horizon_labels(p.survival_base))
-    out = None
-    reports = []
+def _horizon_fits(p: Pipeline) -> dict[int, tuple[DataFrame, list]]:
+    """Per horizon with enough labels: the split rows with their features, and the fitted classifiers."""
+    split = materialize(EV.stratified_split(EV.horizon_labels(p.survival_base)).join(p.model_table.drop("event", "duration_days"), "asset_id"))
     sizes = {r["horizon_months"]: r["count"] for r in split.groupBy("horizon_months").count().collect()}
-    for h in EV.HORIZONS_MONTHS:
-        if sizes.get(h, 0) < MIN_HORIZON_ROWS:
-            continue
-        rows = split.where(F.col("horizon_months") == h).join(table, "asset_id")
-        train = rows.where(F.col("part") == "train")
-        models = M.fit_boosters(train, features, "label")
-        test = rows.where(F.col("part") == "test")
-        for i, m in enumerate(models):
-            scored = M.booster_probability([m], test, features)
-            auc = EV.roc_auc(scored, "p", "label").first()
-            reports.append((h, f"booster_{i + 1}", auc["auc"] if auc else None))
-        scored_all = M.booster_probability(models, table, features).select(
-            "asset_id", F.lit(h).alias("horizon_months"), "p")
-        out = scored_all if out is None else out.unionByName(scored_all)
-    for h, name, auc in reports:
-        log.info("holdout AUC horizon=%s model=%s auc=%s", h, name, auc)
-    if out is None:
-        out = spark_empty(p.spark, "asset_id string, horizon_months int, p double")
-    return out, reports
+    rows = {h: split.where(F.col("horizon_months") == h) for h in EV.HORIZONS_MONTHS if sizes.get(h, 0) >= MIN_HORIZON_ROWS}
+    fitted = concurrently({h: lambda r=r: M.fit_boosters(r.where("part = 'train'"), CLASSIFIER_FEATURES, "label")
+                           for h, r in rows.items()})
+    return {h: (rows[h], fitted[h]) for h in rows}
+
+
+def _horizon_probabilities(p: Pipeline, fits: dict[int, tuple[DataFrame, list]]) -> DataFrame:
+    out = spark_empty(p.spark, "asset_id string, horizon_months int, p double")
+    for h, (_, models) in fits.items():
+        out = out.unionByName(M.booster_probability(models, p.model_table, CLASSIFIER_FEATURES)
+                              .select("asset_id", F.lit(h).alias("horizon_months"), "p"))
+    return out
+
+
+MIN_TYPE_TEST_ROWS = 10
+QUALITY_COLUMNS = "horizon_months int, measure string, model int, asset_type string, rows bigint, auc double"
+
+
+def _holdout_quality(p: Pipeline, fits: dict[int, tuple[DataFrame, list]]) -> DataFrame:
+    """AUC on the held-out rows per horizon and model, and per asset type for the first model."""
+    scored = spark_empty(p.spark, "horizon_months int, model int, asset_type string, label int, p double")
+    for h, (rows, models) in fits.items():
+        for i, model in enumerate(models, 1):
+            scored = scored.unionByName(M.booster_probability([model], rows.where("part = 'test'"), CLASSIFIER_FEATURES).select(
+                F.lit(h).alias("horizon_months"), F.lit(i).alias("model"), "asset_type", "label", "p"))
+    scored = materialize(scored)
+    whole = EV.roc_auc(scored, "p", "label", ["horizon_months", "model"]).select(
+        "horizon_months", F.lit("holdout").alias("measure"), "model", F.lit(None).cast("string").alias("asset_type"), "rows", "auc")
+    typed = EV.roc_auc(scored.where("model = 1 and asset_type is not null"), "p", "label", ["horizon_months", "model", "asset_type"])
+    return whole.unionByName(typed.where((F.col("rows") > MIN_TYPE_TEST_ROWS) & F.col("auc").isNotNull()).select(
+        "horizon_months", F.lit("type").alias("measure"), "model", "asset_type", "rows", "auc"))
+
+
+def _log_quality(p: Pipeline, fits: dict[int, tuple[DataFrame, list]]) -> None:
+    for r in _holdout_quality(p, fits).collect():
+        log.info("holdout AUC horizon=%s model=%s type=%s auc=%s", r["horizon_months"], r["model"], r["asset_type"], r["auc"])
+
+
+def _backtest(p: Pipeline, horizon: int) -> tuple[int, float]:
+    """Test rows behind, and mean of, the first classifier's AUC over blocks that follow their training rows in time."""
+    labels = EV.horizon_labels(p.survival_base, [horizon])
+    folds = materialize(EV.expanding_folds(labels, p.master, horizon=horizon).join(labels.select("asset_id", "label"), "asset_id")
+                        .join(p.model_table.select("asset_id", *CLASSIFIER_FEATURES), "asset_id"))
+
+    def fold(f: int):
+        rows = folds.where(F.col("fold") == f)
+        train, test = rows.where("role = 'train'"), rows.where("role = 'test'")
+        if train.select("label").distinct().count() < 2:
+            return None
+        models = M.fit_boosters(train, CLASSIFIER_FEATURES, "label", M.BOOSTER_SETTINGS[:1])
+        return EV.roc_auc(M.booster_probability(models, test, CLASSIFIER_FEATURES), "p", "label").first()
+
+    used = [r for r in concurrently({f: lambda f=f: fold(f) for f in (1, 2, 3)}).values() if r and r["auc"] is not None]
+    return sum(r["rows"] for r in used), float(np.mean([r["auc"] for r in used])) if used else 0.0
+
+
+def classifier_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout AUC per horizon, model and asset type, and a backtest in time for each horizon."""
+    p = Pipeline(spark, source_dir)
+    fits = _horizon_fits(p)
+    tests = concurrently({h: lambda h=h: _backtest(p, h) for h in fits})
+    rows = [(h, "backtest", 1, None, n, auc) for h, (n, auc) in tests.items()]
+    return _holdout_quality(p, fits).unionByName(spark.createDataFrame(rows, QUALITY_COLUMNS))
+
+
+def walk_forward_validation(spark: SparkSession, source_dir: str, windows: int = 4) -> DataFrame:
+    """Learn from one year's snapshot and predict the next year, over successive years.
+
+    The snapshot as of a year before the cut-off is labelled by the faults up to
+    the cut-off, so neither model nor scores use a later fault.
+    """
+    p = Pipeline(spark, source_dir)
+    cuts = [p.end0 - dt.timedelta(days=365 * k) for k in range(1, windows + 2)]
+    data = materialize(FE.snapshots(p.master, p.clean_full, cuts).select(
+        "cutoff", "asset_id", "label", *[F.col(c).cast("double").alias(c) for c in SNAPSHOT_FEATURES]))
+
+    def scores(test: dt.datetime, train: dt.datetime) -> DataFrame | None:
+        past = data.where(F.col("cutoff") == ts_lit(train))
+        if past.select("label").distinct().count() < 2:
+            return None
+        std, stats = SEL.standardize(past, SNAPSHOT_FEATURES)
+        b0, w = M.logistic_irls(std, SNAPSHOT_FEATURES, "label")
+        eta = sum((F.lit(float(b / stats[c][1])) * (F.col(c) - F.lit(stats[c][0]))
+                   for c, b in zip(SNAPSHOT_FEATURES, w) if stats[c][1] > 0), F.lit(b0))
+        return data.where(F.col("cutoff") == ts_lit(test)).select("cutoff", "label", eta.alias("score"))
+
+    scored = spark_empty(spark, "cutoff timestamp_ntz, label int, score double")
+    for part in concurrently({k: lambda k=k: scores(cuts[k], cuts[k + 1]) for k in range(windows)}).values():
+        scored = scored if part is None else scored.unionByName(part)
+    scored = materialize(scored)
+    sizes = data.groupBy("cutoff").agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("positives"))
+    known = {r["cutoff"]: (r["n"], r["positives"]) for r in sizes.collect()}
+    base = spark.createDataFrame([(t, known.get(before, (0, 0))[0], *known.get(t, (0, 0))) for t, before in zip(cuts, cuts[1:])],
+                                 "cutoff timestamp_ntz, train_assets bigint, test_assets bigint, positives bigint")
+    auc = EV.roc_auc(scored, "score", "label", ["cutoff"]).select("cutoff", "auc")
+    precision = EV.average_precision(scored, "score", "label", ["cutoff"])
+    return base.join(auc, "cutoff", "left").join(precision, "cutoff", "left").select(
+        *base.columns, "auc", F.when(F.col("auc").isNotNull(), F.col("ap")).alias("average_precision"))
 
 
 def spark_empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -97,10 +175,9 @@ def spark_empty(spark: SparkSession, schema: str) -> DataFrame:
 
 def second_window_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forward-looking classifier on the point-in-time snapshot."""
-    from faultline.operators.features import point_in_time_snapshot
     p = Pipeline(spark, source_dir)
-    snap = point_in_time_snapshot(p.master, p.clean_full, p.end)
-    feats = ["age_days", "past_faults", "mtbf_days", "recency_days"]
+    snap = FE.point_in_time_snapshot(p.master, p.clean_full, p.end)
+    feats = SNAPSHOT_FEATURES
     split = EV.stratified_split(snap.select("asset_id", "label"), strata=["label"])
     data = split.join(snap.select("asset_id", *feats), "asset_id")
     std, _ = SEL.standardize(data.select("asset_id", "label", "part", *[F.col(c).cast("double").alias(c)
@@ -124,7 +201,7 @@ def temporal_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     p = Pipeline(spark, source_dir)
     labels = EV.horizon_labels(p.survival_base)
     folds = EV.expanding_folds(labels, p.master)
-    table = _model_table(p)
+    table = p.model_table
     lab12 = labels.where(F.col("horizon_months") == 12).select("asset_id", "label")
     rows = []
     for f in (1, 2, 3):
@@ -153,49 +230,55 @@ def _standard_candidates(p: Pipeline):
     return std, stats
 
 
-def lasso_selection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """5-fold cross-validated lasso of the event on standardised candidates."""
-    p = Pipeline(spark, source_dir)
+def _lasso_coefficients(p: Pipeline) -> dict[str, float]:
     std, _ = _standard_candidates(p)
     _, _, w = M.lasso_cv(std, SEL.CANDIDATE_FEATURES, "event")
-    rows = [(c, float(v), bool(v != 0)) for c, v in zip(SEL.CANDIDATE_FEATURES, w)]
+    return {c: float(v) for c, v in zip(SEL.CANDIDATE_FEATURES, w)}
+
+
+def lasso_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """5-fold cross-validated lasso of the event on standardised candidates."""
+    rows = [(c, v, v != 0) for c, v in _lasso_coefficients(Pipeline(spark, source_dir)).items()]
     return spark.createDataFrame(rows, "feature string, coef double, selected boolean")
 
 
-def _rfe_frame(p: Pipeline):
-    c = p.candidates
-    dummies, names = SEL.dummy_encode(c.withColumnRenamed("asset_type", "type"), ["type"])
+def _elimination_ranks(p: Pipeline) -> dict[str, int]:
+    types = [r[0] for r in p.master.where("asset_type is not null").select("asset_type").distinct().collect()]
+    coded, names = SEL.dummy_encode(p.candidates.withColumnRenamed("asset_type", "type"), ["type"], levels={"type": types})
     cols = SEL.CANDIDATE_FEATURES + names
-    std, _ = SEL.standardize(dummies.select("asset_id", "event", *cols), cols)
-    return std, cols
+    std, _ = SEL.standardize(coded.select("asset_id", "event", *map(quoted, cols)), cols)
+    return M.recursive_elimination(std, cols, "event")
 
 
 def recursive_elimination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eliminate features by smallest |coefficient| of L2 logistic regression down to 15."""
-    p = Pipeline(spark, source_dir)
-    std, cols = _rfe_frame(p)
-    ranks = M.recursive_elimination(std, cols, "event")
-    rows = [(c, int(ranks[c]), ranks[c] == 1) for c in cols]
+    rows = [(c, int(rank), rank == 1) for c, rank in _elimination_ranks(Pipeline(spark, source_dir)).items()]
     return spark.createDataFrame(rows, "feature string, rank int, selected boolean")
 
 
-def feature_consensus(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Votes from VIF, lasso and elimination, plus the forced-keep list."""
-    p = Pipeline(spark, source_dir)
-    vif = {r["feature"]: r["passes"] for r in
-           SEL.variance_inflation(spark, p.candidates, SEL.CANDIDATE_FEATURES).collect()}
-    lasso = {r["feature"]: r["selected"] for r in lasso_selection(spark, source_dir).collect()}
-    rfe = {r["feature"]: r["selected"] for r in recursive_elimination(spark, source_dir).collect()}
-    std_row = p.candidates.agg(*[F.stddev_samp(c).alias(c) for c in SEL.CANDIDATE_FEATURES]).first()
+def _consensus(p: Pipeline) -> list[tuple]:
+    """Votes, score and verdict of every candidate; the three selections run side by side."""
+    candidates = p.candidates
+    votes = concurrently({
+        "vif": lambda: {r["feature"]: r["passes"] for r in SEL.variance_inflation(p.spark, candidates, SEL.CANDIDATE_FEATURES).collect()},
+        "lasso": lambda: _lasso_coefficients(p), "rfe": lambda: _elimination_ranks(p)})
+    spread = candidates.agg(*[F.stddev_samp(c).alias(c) for c in SEL.CANDIDATE_FEATURES]).first()
     rows = []
     for c in SEL.CANDIDATE_FEATURES:
-        v, la, rf = int(bool(vif[c])), int(bool(lasso[c])), int(bool(rfe.get(c, False)))
+        v, la, rf = int(bool(votes["vif"][c])), int(votes["lasso"][c] != 0), int(votes["rfe"][c] == 1)
         score = 2 * la + 2 * rf + v
-        constant = not std_row[c]
-        kept = score >= 3 or (c in FORCED_FEATURES and not constant)
-        rows.append((c, v, la, rf, score, kept))
-    return spark.createDataFrame(rows, "feature string, vif_vote int, lasso_vote int, rfe_vote int, "
-                                       "score int, kept boolean")
+        rows.append((c, v, la, rf, score, score >= 3 or (c in FORCED_FEATURES and bool(spread[c]))))
+    return rows
+
+
+def feature_consensus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Votes from VIF, lasso and elimination, plus the forced-keep list."""
+    return spark.createDataFrame(_consensus(Pipeline(spark, source_dir)),
+                                 "feature string, vif_vote int, lasso_vote int, rfe_vote int, score int, kept boolean")
+
+
+def _kept_features(p: Pipeline) -> list[str]:
+    return [r[0] for r in _consensus(p) if r[-1]]
 
 
 def leakage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,66 +310,80 @@ def model_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """Survival labels with features, trend, folded and dummy-coded categories, sanitised, selected."""
     p = Pipeline(spark, source_dir)
     from faultline.plans.evaluation_jobs import asset_categories
-    table = _model_table(p).join(p.trend, "asset_id", "left").na.fill(0, ["chronic_trend"])
+    table = p.model_table.join(p.trend, "asset_id", "left").na.fill(0, ["chronic_trend"])
     cats = asset_categories(p).select("asset_id", "brand", "voltage_class")
     j = table.join(cats, "asset_id", "left")
     j = SEL.fold_rare_by_share(j, ["asset_type", "brand", "voltage_class"])
     j, dummies = SEL.dummy_encode(j, ["asset_type", "brand", "voltage_class"])
-    kept = [r["feature"] for r in feature_consensus(spark, source_dir).where("kept").collect()]
     extra = [c for c in ["chronic_trend", "season_sin", "season_cos"] if c in j.columns]
-    cols = list(dict.fromkeys(kept + extra + dummies))
-    clip = 1e9
-    return j.select("asset_id", "event", "duration_days",
-                    *[F.least(F.greatest(F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)),
-                                         F.lit(-clip)), F.lit(clip)).alias(c) for c in cols])
+    cols = list(dict.fromkeys(_kept_features(p) + extra + dummies))
+
+    def sane(c: str):
+        """Missing and infinite values become 0."""
+        v = F.col(quoted(c)).cast("double")
+        return F.when(F.abs(v) < float("inf"), v).otherwise(0.0)
+
+    return j.select("asset_id", "event", "duration_days", *[sane(c).alias(c) for c in cols])
+
+
+#: Errors of a fit itself; anything else, such as a lost executor, ends the run.
+FIT_ERRORS = (np.linalg.LinAlgError, ArithmeticError)
+
+
+def _fitted(name: str, fit: Callable):
+    """The fit's result, or None where the data allow none."""
+    try:
+        return fit()
+    except FIT_ERRORS as error:
+        log.warning("%s fit failed: %s", name, error)
+        return None
+
+
+def _wide(values: DataFrame, value: str, months: Sequence[int], prefix: str) -> DataFrame:
+    return values.groupBy("asset_id").agg(*[F.max(F.when(F.col("horizon_months") == m, F.col(value))).alias(f"{prefix}{m}") for m in months])
+
+
+def ensemble_pof(p: Pipeline, months: Sequence[int] = EV.HORIZONS_MONTHS) -> DataFrame:
+    """``pof_<m>m`` per survival-base asset from the weighted hazards of all models.
+
+    The four models are fitted at the same time on one stored table. A model that
+    can't be fitted adds nothing; the classifiers only speak at their own horizons.
+    """
+    kept = [c for c in _kept_features(p) if c in p.model_table.columns]
+    std, stats = SEL.standardize(p.model_table, kept)
+    live = [c for c in kept if stats[c][1] > 0]
+
+    def cox():
+        fit = SV.fit_cox(std, live)
+        return fit, _breslow(std, live, fit.coef, [30 * m for m in months])
+
+    fits = concurrently({
+        "cox": lambda: _fitted("cox", cox), "weibull": lambda: _fitted("weibull", lambda: SV.fit_weibull(std, live)),
+        "rsf": lambda: _fitted("forest", lambda: _wide(forest_survival(p.model_table, kept, months), "survival", months, "_rsf")),
+        "ml": lambda: _fitted("classifiers", lambda: _horizon_fits(p))})
+    frame, survival = std, {}
+    if fits["cox"]:
+        fit, base = fits["cox"]
+        risk = F.exp(SV._linear(live, fit.coef))
+        survival["cox"] = {m: F.exp(-F.lit(base[30 * m]) * risk) for m in months}
+    if fits["weibull"]:
+        survival["weibull"] = {m: F.exp(-_weibull_h(fits["weibull"], live, 30 * m)) for m in months}
+    if fits["rsf"]:
+        frame = frame.join(fits["rsf"], "asset_id", "left")
+        survival["rsf"] = {m: F.col(f"_rsf{m}") for m in months}
+    if fits["ml"]:
+        _log_quality(p, fits["ml"])
+        frame = frame.join(_wide(_horizon_probabilities(p, fits["ml"]), "p", months, "_ml"), "asset_id", "left")
+        survival["ml"] = {m: 1 - F.col(f"_ml{m}") for m in months}
+    hazard = {m: sum((F.lit(HORIZON_WEIGHTS[name]) * F.coalesce(F.when(s[m].isNotNull(), R.hazard_from_survival(s[m])), F.lit(0.0))
+                      for name, s in survival.items()), F.lit(0.0)) for m in months}
+    return frame.select("asset_id", *[(1 - F.exp(-hazard[m])).alias(f"pof_{m}m") for m in months])
 
 
 def fit_failure_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     """12/36/60-month PoF from the hazard-scale ensemble of Cox, Weibull, forest and boosters."""
     p = Pipeline(spark, source_dir)
-    table = _model_table(p)
-    kept = [r["feature"] for r in feature_consensus(spark, source_dir).where("kept").collect()]
-    survival_cols = [c for c in kept if c in table.columns]
-    hazards = {}
-    std, stats = SEL.standardize(table, survival_cols)
-    live = [c for c in survival_cols if stats[c][1] > 0]
-    try:
-        cox = SV.fit_cox(std, live)
-        base = _breslow(std, live, cox.coef, [30 * m for m in EV.HORIZONS_MONTHS])
-        risk = F.exp(SV._linear(live, cox.coef))
-        hazards["cox"] = {m: F.lit(base[30 * m]) * risk for m in EV.HORIZONS_MONTHS}
-    except Exception as exc:
-        log.warning("cox fit failed: %s", exc)
-    try:
-        wei = SV.fit_weibull(std, live)
-        hazards["weibull"] = {m: _weibull_h(wei, live, 30 * m) for m in EV.HORIZONS_MONTHS}
-    except Exception as exc:
-        log.warning("weibull fit failed: %s", exc)
-    frame = std
-    try:
-        from faultline.operators.forest import forest_survival
-        forest = forest_survival(table, survival_cols, EV.HORIZONS_MONTHS)
-        wide = forest.groupBy("asset_id").agg(*[F.max(F.when(F.col("horizon_months") == m, F.col("survival")))
-                                                .alias(f"_fs{m}") for m in EV.HORIZONS_MONTHS])
-        frame = frame.join(wide, "asset_id", "left")
-        hazards["rsf"] = {m: R.hazard_from_survival(F.col(f"_fs{m}")) for m in EV.HORIZONS_MONTHS}
-    except Exception as exc:
-        log.warning("survival forest failed: %s", exc)
-    try:
-        probs, _ = _horizon_probabilities(p)
-        wide = probs.groupBy("asset_id").agg(*[F.max(F.when(F.col("horizon_months") == m, F.col("p")))
-                                               .alias(f"_ml{m}") for m in EV.HORIZONS_MONTHS])
-        frame = frame.join(wide, "asset_id", "left")
-        hazards["ml"] = {m: R.hazard_from_survival(1 - F.col(f"_ml{m}")) for m in EV.HORIZONS_MONTHS}
-    except Exception as exc:
-        log.warning("horizon classifiers failed: %s", exc)
-    cols = []
-    for m in EV.HORIZONS_MONTHS:
-        total = F.lit(0.0)
-        for name, per_h in hazards.items():
-            total = total + F.lit(HORIZON_WEIGHTS[name]) * F.coalesce(per_h[m], F.lit(0.0))
-        cols.append((1 - F.exp(-total)).alias(f"pof_{m}m"))
-    out = frame.select("asset_id", *cols).join(p.trend, "asset_id", "left")
+    out = materialize(ensemble_pof(p)).join(p.trend, "asset_id", "left")
     out = out.withColumn("chronic_trend", F.coalesce(F.col("chronic_trend"), F.lit(0)).cast("bigint"))
     out = out.withColumn("health_score", R.health_score(F.col("pof_12m")))
     return out.select("asset_id", "pof_12m", "pof_36m", "pof_60m", "chronic_trend", "health_score",
@@ -318,12 +415,11 @@ def _weibull_h(fit: SV.WeibullFit, cols, t_days: float):
 
 def survival_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Random survival forest PoF at 12, 36 and 60 months for every survival-base asset."""
-    from faultline.operators.forest import forest_survival
     p = Pipeline(spark, source_dir)
-    table = _model_table(p)
+    table = p.model_table
     feats = [c for c in table.columns if c not in ("asset_id", "asset_type", "event", "duration_days")]
     forest = forest_survival(table, feats, EV.HORIZONS_MONTHS)
-    out = materialize_frame(forest.select("asset_id", "horizon_months", "survival",
+    out = materialize(forest.select("asset_id", "horizon_months", "survival",
                                           (1 - F.col("survival")).alias("pof")))
     scored = out.where(F.col("horizon_months") == 12).join(table.select("asset_id", "duration_days", "event"),
                                                            "asset_id")
@@ -332,11 +428,6 @@ def survival_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def materialize_frame(df: DataFrame) -> DataFrame:
-    from faultline.session import materialize
-    return materialize(df)
-
-
 SHAP_SAMPLE = 1000
 
 
@@ -346,7 +437,7 @@ def shap_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
     from faultline.operators.shap import booster_trees, shap_values
     p = Pipeline(spark, source_dir)
-    table = _model_table(p)
+    table = p.model_table
     split = EV.stratified_split(EV.horizon_labels(p.survival_base)).where(F.col("horizon_months") == 12)
     train = split.where(F.col("part") == "train").join(table, "asset_id")
     (model,) = M.fit_boosters(train, CLASSIFIER_FEATURES, "label", M.BOOSTER_SETTINGS[:1])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -88,3 +90,16 @@ def materialize(df, eager: bool = True):
     if eager:
         out.count()
     return out
+
+
+def concurrently(jobs: dict[str, Callable]) -> dict:
+    """Results of independent functions whose Spark jobs run at the same time.
+
+    A fit is a chain of short jobs that leaves most of a cluster idle; several
+    of them fill it. The first error is raised once all have ended.
+    """
+    if not jobs:
+        return {}
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: r.result() for name, r in running.items()}
