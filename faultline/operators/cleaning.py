@@ -163,15 +163,19 @@ class CleaningLimits:
     window: ObservationWindow
 
 
+def duration_unit(counts: DataFrame) -> str:
+    """The unit of the logged durations: milliseconds when their median is too large for minutes."""
+    (median,) = counted_percentiles(counts, F.col("duration_value"), F.col("rows"), [0.5])
+    return "ms" if median is not None and median > MS_UNIT_MEDIAN else "min"
+
+
 def cleaning_limits(counts: DataFrame) -> CleaningLimits:
     """Read the limits off stored :func:`duration_counts`.
 
-    Durations are in milliseconds when their median over all rows is too large
-    for minutes. The outlier rule is the exact median and MAD of ln(1 + minutes)
-    over the valid rows.
+    The outlier rule is the exact median and MAD of ln(1 + minutes) over the
+    valid rows.
     """
-    (median,) = counted_percentiles(counts, F.col("duration_value"), F.col("rows"), [0.5])
-    unit = "ms" if median is not None and median > MS_UNIT_MEDIAN else "min"
+    unit = duration_unit(counts)
     logged = F.log1p(F.col("duration_value") / F.lit(UNITS[unit]))
     valid = F.col(f"valid_{unit}")
     (med,) = counted_percentiles(counts, logged, valid, [0.5])

@@ -15,7 +15,8 @@ from faultline.operators import survival as SV
 from faultline.plans.context import Pipeline
 from faultline.session import shared_work_dir
 from faultline.sources.tables import SCHEMAS, read_table, table_path
-from faultline.streaming.upsert import _exists, apply_extracts
+from faultline.sources.releases import exists, publish
+from faultline.streaming.upsert import apply_extracts
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def scan_first_available(spark: SparkSession, candidates, schema=None, required:
     one yields an empty table with ``schema``.
     """
     for path in candidates:
-        if _exists(spark, path):
+        if exists(spark, path):
             reader = spark.read.schema(schema) if schema is not None else spark.read
             if fmt == "csv":
                 return reader.option("header", True).csv(path)
@@ -76,7 +77,7 @@ def _stage(spark: SparkSession, run_dir: str, name: str, build) -> DataFrame:
     """Write a stage table once; a rerun after a stop reuses stages already committed."""
     path = os.path.join(run_dir, name)
     marker = os.path.join(path, "_SUCCESS")
-    if not _exists(spark, marker):
+    if not exists(spark, marker):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,20 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faultline.sources.releases import exists
+
 MANIFEST_SCHEMA = T.StructType([T.StructField("extracted_at", T.TimestampNTZType()),
                                 T.StructField("version", T.LongType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = os.path.join(table_dir, "manifest")
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
