@@ -10,4 +10,4 @@ Every operator is a function from DataFrames to a DataFrame, so the work runs
 as Spark jobs that partition and shuffle on the asset id.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -162,6 +162,25 @@ def kaplan_meier(survival: DataFrame, group: str = "asset_type", min_rows: int =
                        survival_value.alias("survival"))
 
 
+BAND_DEVIATIONS = 1.959964
+
+
+def survival_bands(curves: DataFrame, group: str = "asset_type") -> DataFrame:
+    """95% band around :func:`kaplan_meier` curves, from Greenwood's variance on the log-log scale.
+
+    Before the first death the band is 1; where survival is 0 there is none.
+    """
+    alive = F.col("at_risk") - F.col("deaths")
+    terms = curves.withColumn("_v", F.when(alive > 0, F.col("deaths") / (F.col("at_risk") * alive)).otherwise(0.0))
+    summed = running_totals(terms, ["duration_days"], ["_v"], [group])
+    s = F.col("survival")
+    q = F.exp(BAND_DEVIATIONS * F.sqrt("cum__v") / F.abs(F.log(s)))
+    inside = (s > 0) & (s < 1)
+    return summed.select(group, "duration_days", "survival",
+                         F.when(inside, F.pow(s, q)).when(s == 1, 1.0).alias("lower"),
+                         F.when(inside, F.pow(s, 1 / q)).when(s == 1, 1.0).alias("upper"))
+
+
 def curve_at_horizons(curves: DataFrame, group: str, time: str, value: str,
                       horizons: Sequence[int] = HORIZONS_MONTHS, default: float = 1.0) -> DataFrame:
     """Value of a step curve at the latest time <= 30 × months, per group and horizon."""

@@ -40,13 +40,17 @@ def score_validity(kind: Column, score: Column) -> Column:
             .when((kind == COF_KIND) & (score < 0), "out_of_range"))
 
 
-def conform_supplied_scores(raw: DataFrame) -> DataFrame:
-    """One valid, latest score per (asset, kind, source); ties go to the larger score."""
+def valid_scores(raw: DataFrame) -> DataFrame:
+    """Supplied scores with a known asset id and a value that their kind allows."""
     rows = raw.select(normalize_id("asset_ref").alias("asset_id"), "score_kind", "source",
                       "score", "delivered_at")
-    valid = rows.where(F.col("asset_id").isNotNull()
-                       & score_validity(F.col("score_kind"), F.col("score")).isNull())
-    picked = valid.groupBy("asset_id", "score_kind", "source").agg(
+    return rows.where(F.col("asset_id").isNotNull()
+                      & score_validity(F.col("score_kind"), F.col("score")).isNull())
+
+
+def conform_supplied_scores(raw: DataFrame) -> DataFrame:
+    """One valid, latest score per (asset, kind, source); ties go to the larger score."""
+    picked = valid_scores(raw).groupBy("asset_id", "score_kind", "source").agg(
         F.max_by(F.struct("score", "delivered_at"), F.struct("delivered_at", "score")).alias("_p"))
     return picked.select("asset_id", "score_kind", "source", "_p.score", "_p.delivered_at")
 

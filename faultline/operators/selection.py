@@ -103,6 +103,25 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
                        for c in df.columns]), fills
 
 
+def impute(df: DataFrame, strategies: dict[str, str | tuple[str, float]]) -> DataFrame:
+    """Fill missing numbers (NULL or NaN) per column by 'zero', 'mean', 'median' or ('value', number).
+
+    A column without any number gets 0 for its mean or median. Other columns stay.
+    """
+    unknown = {c: s for c, s in strategies.items() if s not in ("zero", "mean", "median") and not (isinstance(s, tuple) and s[0] == "value")}
+    if unknown:
+        raise ValueError(f"unknown fill strategies: {unknown}")
+    known = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c)).alias(c) if c in strategies else F.col(c) for c in df.columns])
+    fills = {c: float(s[1]) if isinstance(s, tuple) else 0.0 for c, s in strategies.items()}
+    means = [c for c, s in strategies.items() if s == "mean"]
+    if means:
+        fills |= {c: v or 0.0 for c, v in known.agg(*[F.avg(c).alias(c) for c in means]).first().asDict().items()}
+    medians = [c for c, s in strategies.items() if s == "median"]
+    if medians:
+        fills |= impute_median(known, medians)[1]
+    return known.fillna(fills)
+
+
 def fold_rare_by_share(df: DataFrame, cols: Sequence[str], share: float = 0.02,
                        other: str = "Other") -> DataFrame:
     """Values below ``share`` of a column's non-NULL rows become ``other``."""

@@ -53,7 +53,7 @@ parsed AS (
     {_date('ended_at')} AS ended_at,
     CASE WHEN regexp_full_match({_ws('duration_raw')}, {_NUMBER})
          THEN try_cast({_ws('duration_raw')} AS DOUBLE) END AS duration_value,
-    cause_code AS cause, extracted_at, coord_x, coord_y, customer_count,
+    cause_code AS cause, extracted_at, coord_x, coord_y, province, district, customer_count,
     urban_mv, urban_lv, suburban_mv, suburban_lv, rural_mv, rural_lv,
     component_voltage, kva_rating
   FROM fault_log),

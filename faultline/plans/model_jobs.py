@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.literals import ts_lit
@@ -343,11 +343,14 @@ def _wide(values: DataFrame, value: str, months: Sequence[int], prefix: str) ->
     return values.groupBy("asset_id").agg(*[F.max(F.when(F.col("horizon_months") == m, F.col(value))).alias(f"{prefix}{m}") for m in months])
 
 
-def ensemble_pof(p: Pipeline, months: Sequence[int] = EV.HORIZONS_MONTHS) -> DataFrame:
+def ensemble_pof(p: Pipeline, months: Sequence[int] = EV.HORIZONS_MONTHS, models: Sequence[str] = tuple(HORIZON_WEIGHTS),
+                 cox_alone: bool = False) -> DataFrame:
     """``pof_<m>m`` per survival-base asset from the weighted hazards of all models.
 
-    The four models are fitted at the same time on one stored table. A model that
-    can't be fitted adds nothing; the classifiers only speak at their own horizons.
+    The models are fitted at the same time on one stored table. Weights of the
+    chosen ``models`` add up to 1, and one that can't be fitted adds nothing. With
+    ``cox_alone``, Cox has the full weight where no other model could be fitted.
+    The classifiers ('ml') only speak at their own horizons.
     """
     kept = [c for c in _kept_features(p) if c in p.model_table.columns]
     std, stats = SEL.standardize(p.model_table, kept)
@@ -357,10 +360,10 @@ def ensemble_pof(p: Pipeline, months: Sequence[int] = EV.HORIZONS_MONTHS) -> Dat
         fit = SV.fit_cox(std, live)
         return fit, _breslow(std, live, fit.coef, [30 * m for m in months])
 
-    fits = concurrently({
+    fits = dict.fromkeys(HORIZON_WEIGHTS) | concurrently({name: fit for name, fit in {
         "cox": lambda: _fitted("cox", cox), "weibull": lambda: _fitted("weibull", lambda: SV.fit_weibull(std, live)),
         "rsf": lambda: _fitted("forest", lambda: _wide(forest_survival(p.model_table, kept, months), "survival", months, "_rsf")),
-        "ml": lambda: _fitted("classifiers", lambda: _horizon_fits(p))})
+        "ml": lambda: _fitted("classifiers", lambda: _horizon_fits(p))}.items() if name in models})
     frame, survival = std, {}
     if fits["cox"]:
         fit, base = fits["cox"]
@@ -375,7 +378,10 @@ def ensemble_pof(p: Pipeline, months: Sequence[int] = EV.HORIZONS_MONTHS) -> Dat
         _log_quality(p, fits["ml"])
         frame = frame.join(_wide(_horizon_probabilities(p, fits["ml"]), "p", months, "_ml"), "asset_id", "left")
         survival["ml"] = {m: 1 - F.col(f"_ml{m}") for m in months}
-    hazard = {m: sum((F.lit(HORIZON_WEIGHTS[name]) * F.coalesce(F.when(s[m].isNotNull(), R.hazard_from_survival(s[m])), F.lit(0.0))
+    weights = {name: HORIZON_WEIGHTS[name] / sum(HORIZON_WEIGHTS[m] for m in models) for name in models}
+    if cox_alone and set(survival) == {"cox"}:
+        weights["cox"] = 1.0
+    hazard = {m: sum((F.lit(weights[name]) * F.coalesce(F.when(s[m].isNotNull(), R.hazard_from_survival(s[m])), F.lit(0.0))
                       for name, s in survival.items()), F.lit(0.0)) for m in months}
     return frame.select("asset_id", *[(1 - F.exp(-hazard[m])).alias(f"pof_{m}m") for m in months])
 
@@ -407,9 +413,10 @@ def _breslow(df: DataFrame, cols, beta, times) -> dict:
     return out
 
 
-def _weibull_h(fit: SV.WeibullFit, cols, t_days: float):
+def _weibull_h(fit: SV.WeibullFit, cols, t_days: float | Column) -> Column:
+    """Cumulative hazard after ``t_days``, a number or a column."""
     mu = F.lit(fit.intercept) + SV._linear(cols, fit.coef)
-    return F.pow(F.lit(float(t_days)) / F.exp(mu), F.lit(fit.shape))
+    return F.pow((t_days if isinstance(t_days, Column) else F.lit(float(t_days))) / F.exp(mu), F.lit(fit.shape))
 
 
 

@@ -9,11 +9,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline import __version__
+from faultline.functions.stats import exact_percentiles
 from faultline.operators import reports as RP
-from faultline.operators import selection as SEL
-from faultline.operators import survival as SV
+from faultline.operators.cleaning import WindowTooShort, observation_window_frame
+from faultline.operators.features import chronic_list
+from faultline.plans import quality_jobs
 from faultline.plans.context import Pipeline
-from faultline.session import shared_work_dir
+from faultline.plans.model_jobs import ensemble_pof
+from faultline.session import materialize, shared_work_dir
 from faultline.sources.tables import SCHEMAS, read_table, table_path
 from faultline.sources.releases import exists, publish
 from faultline.streaming.upsert import apply_extracts
@@ -23,10 +27,10 @@ log = logging.getLogger(__name__)
 
 def _source_key(spark: SparkSession, source_dir: str, tables=("fault_log", "asset_register", "score_feed",
                                                               "feature_rankings")) -> str:
-    """Stable key of a source folder and its input files (names, sizes, times)."""
+    """Stable key of the library's version, a source folder and its input files (names, sizes, times)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [os.path.abspath(source_dir) if "://" not in source_dir else source_dir]
+    parts = [__version__, os.path.abspath(source_dir) if "://" not in source_dir else source_dir]
     for t in tables:
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, t))
         fs = path.getFileSystem(conf)
@@ -66,9 +70,39 @@ def scan_first_available(spark: SparkSession, candidates, schema=None, required:
 
 def scan_first_available_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk inputs from the first present stage table: a risk master, features, or the raw log."""
-    candidates = [os.path.join(source_dir, "risk_equipment_master"), os.path.join(source_dir, "features"),
-                  table_path(source_dir, "fault_log")]
-    return scan_first_available(spark, candidates, SCHEMAS["fault_log"])
+    # Stage tables carry their own schema; the raw log is checked against its declared one.
+    stages = [os.path.join(source_dir, name) for name in ("risk_equipment_master", "features")]
+    if any(exists(spark, path) for path in stages):
+        return scan_first_available(spark, stages)
+    return scan_first_available(spark, [table_path(source_dir, "fault_log")], SCHEMAS["fault_log"])
+
+
+# --- tables published together ------------------------------------------------------
+
+def stage_table_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the stage tables of a source folder are published."""
+    return shared_work_dir(spark, "stage_tables/" + hashlib.sha1(source_dir.encode()).hexdigest()[:16])
+
+
+def publish_stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the cleaning, asset, feature and chronic tables of one run and publish them together.
+
+    Read them with ``releases.read_published``. If clean faults span under two
+    years, the run fails and the tables published before stay current.
+    """
+    p = Pipeline(spark, source_dir, require_window=True)
+    if not p.window.passes:
+        raise WindowTooShort("there are no clean faults")
+    outliers = p.cleaning.outliers.select("record_no", "asset_id", "started_at", "outage_minutes",
+                                          F.lit(p.cleaning.rule.limit_minutes).alias("limit_minutes"))
+    rejects = p.cleaning.rejects.select("record_no", "asset_id", "installed_at", "started_at", "ended_at", "outage_minutes", "reasons")
+    rows = publish(spark, stage_table_root(spark, source_dir), {
+        "missingness_report": quality_jobs.missingness_report(spark, source_dir),
+        "clean_fault_log": p.clean_faults, "fault_rejects": rejects, "duration_outlier_rejects": outliers,
+        "observation_window": observation_window_frame(p.clean_full), "clean_asset_register": p.register,
+        "build_asset_master": p.master, "survival_base": p.survival_base, "build_feature_table": p.features,
+        "chronic_equipment_report": p.chronic, "chronic_list": chronic_list(p.chronic)})
+    return spark.createDataFrame(list(rows.items()), "stage string, rows bigint")
 
 
 # --- resumable monthly run -------------------------------------------------------
@@ -123,17 +157,14 @@ POF_REPORT_MONTHS = (3, 6, 12, 24)
 
 
 def pof_histograms(spark: SparkSession, source_dir: str, bins: int = 50) -> DataFrame:
-    """50-bin histograms and medians of Cox PoF at 3, 6, 12 and 24 months."""
-    from faultline.functions.stats import exact_percentiles
-    from faultline.plans.model_jobs import RATING_COVARIATES, _breslow, _rated_lifetimes
-    p = Pipeline(spark, source_dir)
-    std, stats = SEL.standardize(_rated_lifetimes(p), RATING_COVARIATES)
-    live = [c for c in RATING_COVARIATES if stats[c][1] > 0]
-    fit = SV.fit_cox(std, live)
-    base = _breslow(std, live, fit.coef, [30 * m for m in POF_REPORT_MONTHS])
-    risk = F.exp(SV._linear(live, fit.coef))
-    pof = std.select("asset_id", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("horizon_months"), (1 - F.exp(-F.lit(base[30 * m]) * risk)).alias("pof"))
+    """50-bin histograms and medians of ensemble PoF at 3, 6, 12 and 24 months.
+
+    The ensemble is that of the survival models, which speak at any horizon;
+    where the others can't be fitted, Cox stands alone.
+    """
+    wide = materialize(ensemble_pof(Pipeline(spark, source_dir), POF_REPORT_MONTHS, ("cox", "weibull", "rsf"), cox_alone=True))
+    pof = wide.select("asset_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("horizon_months"), F.col(f"pof_{m}m").alias("pof"))
         for m in POF_REPORT_MONTHS])).alias("_h")).select("asset_id", "_h.*")
     med = exact_percentiles(pof, "pof", [0.5], by=["horizon_months"], names=["median"])
     out = None

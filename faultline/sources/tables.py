@@ -8,6 +8,7 @@ and push filters down on their own once the plan selects and filters.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -86,6 +87,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     return reader.parquet(table_path(source_dir, name))
 
 
+#: Unicode's white space, no-break spaces and tabs included.
+WHITE_SPACE = "[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Usable names for an export's untidy headers: no outer white space, '_' for each inner run of it."""
+    outer = f"^{WHITE_SPACE}|{WHITE_SPACE}$"
+    return df.toDF(*[re.sub(WHITE_SPACE, "_", re.sub(outer, "", c)) for c in df.columns])
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV export (the BOM of UTF-8 exports is dropped on read)."""
     reader = spark.read.option("header", True).option("encoding", "UTF-8")
