@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.llm import decontaminate, language, mixing, near_duplicates, sharding
-from faultline.session import shared_work_dir, unique_name
+from faultline.session import bound_arrow_batches, shared_work_dir, unique_name
 
 #: Similarity of five-word shingles from which two documents are copies.
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
@@ -19,16 +19,19 @@ SHINGLE_WORDS, MIN_PERCENT = 5, 80
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the labelled languages, or have no letters."""
+    bound_arrow_batches(spark)
     return language.keep_known_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    bound_arrow_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, size=SHINGLE_WORDS, percent=MIN_PERCENT)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out; drop documents that are mostly benchmark."""
+    bound_arrow_batches(spark)
     return decontaminate.remove_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 

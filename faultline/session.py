@@ -92,6 +92,15 @@ def materialize(df, eager: bool = True):
     return out
 
 
+def bound_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
+    """From now on, hand at most ``size`` of rows to Python at once.
+
+    The default bounds the number of rows, which says little where a row is a
+    document; large batches stay in the memory of every Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def concurrently(jobs: dict[str, Callable]) -> dict:
     """Results of independent functions whose Spark jobs run at the same time.
 
