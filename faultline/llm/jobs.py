@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.llm import (decontaminate, filter_audit, infill, jaccard_join, language, licenses, mixing, near_duplicates,
                            personal_data, quality, repeated_passages, scoring, sharding)
+from faultline.session import bound_arrow_batches
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -43,6 +44,7 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
+    bound_arrow_batches(spark)
     return near_duplicates.near_duplicate_report(_table(spark, source_dir, "documents"))
 
 
