@@ -210,7 +210,8 @@ def _matcher(automaton: Broadcast):
                           "items": sorted(str(x) for x in items if x is not None)}
                          for n, spans, items in scan_texts(texts, automaton.value)], kind)
 
-    return match
+    # Filters that read the result would otherwise scan every text again, in workers of their own.
+    return match.asNondeterministic()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
