@@ -8,6 +8,9 @@
    components. Buckets that still hold several components go on with their next
    nodes, until every pair that could join two components has been compared. A
    group of copies is settled by its first node; no link is left out.
+4. Pages made from one template share buckets without being copies. Between steps,
+   the shingles that no other open node has are therefore counted. They bound the
+   overlap of two sets, so most such pairs are never formed.
 """
 
 from __future__ import annotations
@@ -94,6 +97,17 @@ def _similar(size: int, percent: int):
     return similar
 
 
+def _shingle_lists(size: int):
+    @F.arrow_udf("array<bigint>")
+    def lists(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, size)
+        offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+        flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+
+    return lists
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``(a, b)`` edges; the root is the component's least node.
 
@@ -121,18 +135,19 @@ def _node(text: str) -> Column:
 
 def _links(docs: DataFrame, signed: DataFrame, text: str, doc_id: str, size: int, percent: int, minima: int) -> DataFrame | None:
     """``(node, root)`` of all nodes that have a link, or None."""
-    buckets = signed.select("node", F.posexplode("bands").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("bucket"))
+    buckets = signed.select("node", "n", F.posexplode("bands").alias("band", "key")).select("node", "n", F.xxhash64("band", "key").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("bucket")
-    left = materialize(buckets.join(shared, "bucket", "left_semi").distinct().withColumn("root", F.col("node")))
-    one = materialize(signed.select("node", "d", "sketch").join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
+    left = materialize(buckets.join(shared, "bucket", "left_semi").distinct().select(
+        "bucket", "node", F.col("node").alias("root"), "n", F.lit(0).cast("long").alias("own"), F.lit(True).alias("leads")))
+    one = materialize(signed.select("node", "d", "n", "sketch").join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
     texts = docs.where(F.col(text).isNotNull()).select(_node(text).alias("node"), F.col(doc_id).alias("d"), F.col(text).alias("t"))
     known = edges = None
     leaders = 1
     while not left.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("node")
-        first = left.withColumn("r", F.row_number().over(order)).where(F.col("r") <= leaders)
-        first = materialize(first.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a")))
-        pairs = (left.join(first, "bucket").where("node <> a and root <> root_a")
+        order = Window.partitionBy("bucket").orderBy("own", "node")
+        first = left.where("leads").withColumn("r", F.row_number().over(order)).where(F.col("r") <= leaders)
+        first = materialize(first.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "own")]).withColumnRenamed("node_a", "a"))
+        pairs = (left.join(first, "bucket").where("node <> a and root <> root_a").where(_may_link(percent))
                  .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
         if known is not None:
             pairs = pairs.join(known, ["a", "b"], "left_anti")
@@ -146,20 +161,57 @@ def _links(docs: DataFrame, signed: DataFrame, text: str, doc_id: str, size: int
         # The leaders have met everyone in their bucket; the rest goes on where it spans several components.
         rest = left.join(first.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
         if edges is not None:
-            rest = rest.drop("root").join(edges, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_buckets = rest.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
-        left = materialize(rest.join(open_buckets, "bucket", "left_semi"))
+            rest = rest.drop("root").join(edges, "node", "left").withColumn("root", F.coalesce("root", "node")).select(*left.columns)
+        left = _open(rest)
+        if not left.isEmpty():
+            left = _open(_linkable(left, one, texts, size, percent))
         leaders *= MORE_LEADERS
     return edges
 
 
-def _verified(pairs: DataFrame, one: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(one.select("node", "d").join(wanted, "node", "left_semi"))
+def _may_link(percent: int) -> Column:
+    """Whether the sizes of two sets, and what each has of its own, leave room for a link."""
+    shared, shared_a = F.col("n") - F.col("own"), F.col("n_a") - F.col("own_a")
+    return 100 * F.least(shared, shared_a) >= percent * (F.col("own") + F.col("own_a") + F.greatest(shared, shared_a))
+
+
+def _open(left: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several components and a node to compare the others with."""
+    several = left.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.max("leads").alias("leads"))
+    return materialize(left.join(several.where("x <> y and leads").select("bucket"), "bucket", "left_semi"))
+
+
+def _linkable(left: DataFrame, one: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The nodes that can still have a link among these, and whether they lead.
+
+    Of two linked sets, s counts the shingles of the smaller that other nodes
+    share. The overlap is at most s, and the union at least s and what either has
+    of its own. So both own at most (100 - percent) / percent of s together, and
+    one of the two at most half of that: comparing all with such nodes finds every link.
+    """
+    some = _texts_of(left.select("node").distinct(), one, texts)
+    counts = (some.select("node", F.explode(_shingle_lists(size)(F.col("t"))).alias("shingle"))
+              .groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")))
+    own = counts.where("texts = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    weight = percent * F.col("own")
+    room = (100 - percent) * (F.col("n") - F.col("own"))
+    nodes = (left.select("node").distinct().join(one.select("node", "n"), "node").join(own, "node", "left")
+             .select("node", "n", F.coalesce("own", F.lit(0)).alias("own")).where(weight <= room)
+             .select("node", "n", "own", (2 * weight <= room).alias("leads")))
+    return left.select("bucket", "node", "root").join(nodes, "node").select(*left.columns)
+
+
+def _texts_of(nodes: DataFrame, one: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, t)``: the text of each of some nodes."""
+    wanted = materialize(one.select("node", "d").join(nodes, "node", "left_semi"))
     if wanted.count() <= BROADCAST_NODES:
         wanted = F.broadcast(wanted)
-    some = texts.join(wanted, (texts.node == wanted.node) & texts.d.eqNullSafe(wanted.d), "left_semi").select("node", "t")
+    return texts.join(wanted, (texts.node == wanted.node) & texts.d.eqNullSafe(wanted.d), "left_semi").select("node", "t")
+
+
+def _verified(pairs: DataFrame, one: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar."""
+    some = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), one, texts)
     judged = (pairs.join(some.select(F.col("node").alias("b"), F.col("t").alias("tb")), "b")
               .join(some.select(F.col("node").alias("a"), F.col("t").alias("ta")), "a"))
     return judged.where(_similar(size, percent)(F.col("ta"), F.col("tb"))).select("a", "b")

@@ -45,3 +45,18 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, text + " more", "y"), (3, None, "z"), (4, "other", None)], "doc_id long, text string, node string")
     assert sorted(r["doc_id"] for r in drop_near_duplicates(docs).collect()) == [1, 3, 4]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_template_pages_are_not_copies(spark):
+    """Pages that differ in a fifth of their words share buckets; only true copies among them are linked."""
+    rnd = random.Random(3)
+    template = [f"t{i}" for i in range(100)]
+    pages = []
+    for i in range(150):
+        page = list(template)
+        for k in rnd.sample(range(100), rnd.choice([1, 2, 3, 4, 6])):
+            page[k] = f"own{rnd.randrange(3)}" if rnd.random() < 0.3 else f"own{i}"
+        pages.append(" ".join(page))
+    docs = list(enumerate(pages))
+    got = near_duplicate_report(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == brute(docs)
