@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from faultline.plans.core_sql import _ALL, FAULT_STAGES_SQL, REGISTER_STAGES_SQL, SURVIVAL_BASE_SQL, _with, _ws
+from faultline.plans.core_sql import FAULT_STAGES_SQL, REGISTER_STAGES_SQL, SURVIVAL_BASE_SQL, _date, _with, _ws
 from faultline.plans.score_sql import CONFORMED_SCORES
 
 ASSET_CAUSE_MIX_SQL = _with(FAULT_STAGES_SQL) + """
@@ -50,3 +50,22 @@ IMPUTE_BY_STRATEGY_SQL = _with(REGISTER_STAGES_SQL) + """
 SELECT asset_id, coalesce(maintenance_count, 0) AS maintenance_count,
   coalesce(days_since_maintenance, avg(days_since_maintenance) OVER (), 0) AS days_since_maintenance, coalesce(kva, -1) AS kva
 FROM register"""
+
+_ORDER = f"""nullif(lower({_ws('cbs_id')}), '') AS asset_id, {_date('maintenance_last_on')}::DATE AS day,
+  nullif({_ws('maintenance_last_type')}, '') AS maintenance_type"""
+
+MAINTENANCE_EFFECT_SQL = _with(FAULT_STAGES_SQL) + f""",
+orders AS (
+  SELECT {_ORDER} FROM fault_log
+  UNION SELECT * FROM (SELECT {_ORDER} FROM asset_register) WHERE asset_id <> 'nan'),
+faults AS (
+  SELECT asset_id, started_at::DATE AS day FROM clean QUALIFY row_number() OVER (PARTITION BY record_no ORDER BY extracted_at DESC) = 1),
+covered AS (
+  SELECT * FROM orders WHERE asset_id IS NOT NULL AND day - 365 >= (SELECT min(day) FROM faults) AND day + 365 <= (SELECT max(day) FROM faults)),
+judged AS (
+  SELECT *, (SELECT count(*) FROM faults f WHERE f.asset_id = c.asset_id AND f.day BETWEEN c.day - 365 AND c.day - 1) AS b,
+    (SELECT count(*) FROM faults f WHERE f.asset_id = c.asset_id AND f.day BETWEEN c.day + 1 AND c.day + 365) AS a
+  FROM covered c)
+SELECT maintenance_type, count(*) AS orders, sum(b)::BIGINT AS faults_before, sum(a)::BIGINT AS faults_after,
+  CASE WHEN sum(b) > 0 THEN 100.0 * (sum(a) - sum(b)) / sum(b) END AS change_percent
+FROM judged GROUP BY maintenance_type"""

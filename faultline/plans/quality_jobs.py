@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from faultline.functions.dates import month_start, parse_mixed_dates
 from faultline.operators import quality as Q
 from faultline.plans.context import Pipeline
 from faultline.sources.tables import REQUIRED_FAULT_COLUMNS, read_table
@@ -90,3 +92,27 @@ def feature_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative ages and missing ids in the asset master (warnings only)."""
     return Q.feature_sanity(Pipeline(spark, source_dir).master)
+
+
+def extract_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each month's fault extracts delivered: new, repeated and corrected tickets, and late or undated faults.
+
+    Months without an extract stay in with counts of 0. A fault is late when it
+    started before the month that precedes its delivery.
+    """
+    raw = read_table(spark, source_dir, "fault_log").select("record_no", "extracted_at", "started_at")
+    # Deliveries of a ticket and its first one are both found where its rows are.
+    deliveries = (raw.repartition("record_no").groupBy("record_no", "extracted_at")
+                  .agg(F.count(F.lit(1)).alias("copies"), F.first("started_at").alias("started_on"))
+                  .withColumn("first", F.min("extracted_at").over(Window.partitionBy("record_no")))
+                  .select("copies", "extracted_at", "first", month_start("extracted_at").alias("month"),
+                          parse_mixed_dates("started_on").alias("start")))
+    counts = deliveries.groupBy("month").agg(
+        F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        F.count_if(F.col("extracted_at") == F.col("first")).alias("new_tickets"),
+        F.count_if(F.col("extracted_at") > F.col("first")).alias("redelivered_tickets"),
+        F.count_if(F.col("start") < F.col("month") - F.expr("interval 1 month")).alias("late_faults"),
+        F.count_if(F.col("start").isNull()).alias("unreadable_starts"))
+    span = raw.agg(F.min("extracted_at").alias("a"), F.max("extracted_at").alias("b")).where("a is not null")
+    months = span.select(F.explode(F.sequence(month_start("a"), month_start("b"), F.expr("interval 1 month"))).alias("month"))
+    return months.join(counts, "month", "left").na.fill(0)

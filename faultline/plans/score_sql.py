@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from faultline.plans.core_sql import _ws
+from faultline.plans.core_sql import _date, _ws
 
 CONFORMED_SCORES = f"""
 WITH rows AS (
@@ -66,3 +66,16 @@ WITH v AS (SELECT record_no, count(*) AS c FROM (SELECT DISTINCT * FROM fault_lo
 k AS (SELECT record_no, count(*) AS copies FROM fault_log GROUP BY record_no)
 SELECT k.record_no, k.copies, k.copies - 1 AS extra, v.c = 1 AS identical
 FROM k JOIN v USING (record_no) WHERE k.copies > 1"""
+
+EXTRACT_DELIVERY_REPORT_SQL = f"""
+WITH deliveries AS (
+  SELECT record_no, extracted_at, count(*) AS copies, any_value({_date('started_at')}) AS start,
+    date_trunc('month', extracted_at)::TIMESTAMP AS month
+  FROM fault_log GROUP BY record_no, extracted_at),
+dated AS (SELECT *, min(extracted_at) OVER (PARTITION BY record_no) AS first FROM deliveries),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM dated)
+SELECT m.month, coalesce(sum(copies), 0)::BIGINT AS "rows", coalesce(sum(copies - 1), 0)::BIGINT AS repeated_rows,
+  count(*) FILTER (extracted_at = first) AS new_tickets, count(*) FILTER (extracted_at > first) AS redelivered_tickets,
+  count(*) FILTER (start < m.month - INTERVAL 1 MONTH) AS late_faults,
+  count(*) FILTER (copies IS NOT NULL AND start IS NULL) AS unreadable_starts
+FROM months m LEFT JOIN dated d ON d.month = m.month GROUP BY m.month"""

@@ -10,7 +10,8 @@ from faultline.plans import core_jobs, network_jobs, network_sql
 from faultline.sources.tables import normalize_column_names
 
 
-@pytest.mark.parametrize("job", ["asset_cause_mix", "pof_changes", "interruption_indices", "survival_bands", "impute_by_strategy"])
+@pytest.mark.parametrize("job", ["asset_cause_mix", "pof_changes", "interruption_indices", "survival_bands", "impute_by_strategy",
+                                 "maintenance_effect"])
 def test_report_matches_sql(spark, odd, job):
     ok, msg = frames_equal(getattr(network_jobs, job)(spark, odd), odd, getattr(network_sql, job.upper() + "_SQL"))
     assert ok, msg
