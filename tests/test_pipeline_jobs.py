@@ -1,9 +1,21 @@
 """Jobs that build on each other compute what they share once."""
 
-from faultline.plans import risk_jobs
+from faultline.operators import cleaning
+from faultline.plans import pipeline_jobs, risk_jobs
 
 
 def test_risk_is_scored_without_reading_the_faults_again(spark, sf0001):
     risk = risk_jobs.consequence_risk_scoring(spark, sf0001)
     assert risk.count() > 0
     assert not [f for f in risk.inputFiles() if "fault_log" in f]
+
+
+def test_report_tables_come_from_one_cleaning_of_the_faults(spark, sf0001, monkeypatch, tmp_path):
+    clean, calls = cleaning.clean_fault_log, []
+    monkeypatch.setattr(cleaning, "clean_fault_log", lambda raw: calls.append(1) or clean(raw))
+    monkeypatch.setattr(pipeline_jobs, "shared_work_dir", lambda spark, name: str(tmp_path / name))
+    # The survival fits behind these histograms have tests of their own.
+    monkeypatch.setattr(pipeline_jobs, "pof_histograms", lambda spark, source_dir, **_: spark.range(1))
+    tables = {r["table"]: r["rows"] for r in pipeline_jobs.deliverables_report_tables(spark, sf0001).collect()}
+    assert len(tables) == 13 and tables["fleet_kpis"] == 1 and tables["top_risk"] == 400
+    assert len(calls) == 1
