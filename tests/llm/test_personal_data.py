@@ -4,7 +4,9 @@ import re
 
 import numpy as np
 
-from faultline.llm.personal_data import personal_data_report, redaction_threshold
+from pyspark.sql import functions as F
+
+from faultline.llm.personal_data import fit_scorer, personal_data_report, redaction_threshold
 
 
 def luhn(d):
@@ -50,8 +52,17 @@ def test_identifiers_in_prose_are_no_secrets(spark):
     assert {r["doc_id"] for r in got if r["spans"]} == set(range(200))
 
 
+def test_trees_learn_from_every_text(spark):
+    # All passwords and commit hashes are made up for the test.
+    code = F.concat(F.lit("a1"), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 38))
+    text = (F.when(F.col("id") < 6, F.concat(F.lit("password = "), code)).when(F.col("id") < 12, F.concat(F.lit("Fixed in commit "), code))
+            .otherwise(F.concat(F.lit("Plain words "), "id")))
+    assert fit_scorer(spark.range(400_000).select(text.alias("text"))) is not None
+
+
 def test_threshold_keeps_or_drops_equal_margins_together():
     margins, labels = np.array([2.0] * 60 + [-1.0] * 4), np.array([1.0] * 60 + [0.0] * 4)
     assert redaction_threshold(margins, labels) == 2.0
     assert redaction_threshold(np.zeros(64), labels) == 0.0
+    assert redaction_threshold(np.array([-1.0, 2.0]), np.array([0.0, 60.0]), np.array([4.0, 60.0])) == 2.0
     assert redaction_threshold(np.zeros(80), np.arange(80) % 2.0) == float("inf")
