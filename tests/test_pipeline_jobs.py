@@ -33,3 +33,10 @@ def test_monthly_refresh_cleans_the_faults_once(spark, sf0001, monkeypatch, tmp_
     stages = {r["stage"]: r["rows"] for r in pipeline_jobs.monthly_risk_refresh(spark, sf0001).collect()}
     assert len(stages) == 12 and stages["ensemble_pof"] == stages["survival_base"] > 0
     assert len(calls) == 1
+
+
+def test_leakage_audit_cleans_the_faults_once(spark, sf0001, monkeypatch):
+    clean, calls = cleaning.clean_fault_log, []
+    monkeypatch.setattr(cleaning, "clean_fault_log", lambda raw: calls.append(1) or clean(raw))
+    assert model_jobs.leakage_audit(spark, sf0001).count() >= 3
+    assert len(calls) == 1
