@@ -50,3 +50,19 @@ def test_report_of_empty_and_missing_texts(spark):
     empty = hashlib.sha256(b"").hexdigest()
     assert {tuple(r)[1:] for r in repeated_passages.repeated_passage_report(docs).collect()} == {(0, 0, 0, empty)}
     assert repeated_passages.repeated_passage_report(docs.limit(0)).count() == 0
+
+
+def test_passages_leave_few_rows_however_many_buckets(spark, monkeypatch):
+    """A passage found in pieces, one in each of many buckets, is one range of its text."""
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 2000)
+    rng = random.Random(1)
+    word = lambda n: "".join(rng.choice("abcde ") for _ in range(n))
+    passage = word(2000)
+    docs = spark.createDataFrame([(word(50) + passage + word(50),) for _ in range(20)], "text string").repartition(20)
+    places = []
+    grouped = repeated_passages._repeated
+    monkeypatch.setattr(repeated_passages, "_repeated", lambda *a: places.append(grouped(*a)) or places[-1])
+    assert {r.cut.n_removed >= 2000 for r in repeated_passages.cut_repeated_passages(docs).collect()} == {True}
+    assert len(places) == 2
+    for found in places:
+        assert max(len(r["_ranges"]) for r in found.collect()) <= 2
