@@ -1,6 +1,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from faultline.llm import near_duplicates
 from faultline.llm.near_duplicates import drop_near_duplicates, near_duplicate_report
 
 
@@ -60,3 +63,12 @@ def test_template_pages_are_not_copies(spark):
     docs = list(enumerate(pages))
     got = near_duplicate_report(spark.createDataFrame(docs, "doc_id long, text string"))
     assert sorted(map(tuple, got.collect())) == brute(docs)
+
+
+def test_texts_with_some_phrases_in_common_rarely_meet(spark):
+    """A fifth of all shingles in common is no reason to compare texts: of 79,800 pairs few share a bucket."""
+    common = " ".join(f"c{i}" for i in range(62))
+    texts = [(f"{common} " + " ".join(f"own{i}x{k}" for k in range(120)),) for i in range(400)]
+    sign = near_duplicates._signatures(3, near_duplicates.BANDS, near_duplicates.BAND_ROWS)
+    buckets = spark.createDataFrame(texts, "text string").select(F.posexplode(sign("text")["bands"])).groupBy("pos", "col").count()
+    assert (buckets.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]) < 200
