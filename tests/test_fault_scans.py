@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 
 from faultline.operators import features as FE
-from faultline.plans import risk_jobs
+from faultline.plans import network_jobs, risk_jobs
 
 
-@pytest.mark.parametrize("job", [risk_jobs.enrich_context])
+@pytest.mark.parametrize("job", [risk_jobs.enrich_context, network_jobs.regional_risk_summary])
 def test_result_needs_no_further_scan_of_the_log(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "duration_raw" not in plan
